@@ -1,0 +1,3 @@
+SELECT customer_id, film_id FROM complete_joint_dataset
+UNION
+SELECT customer_id, film_id FROM category_recommendations

@@ -1,0 +1,4 @@
+SELECT customer_id, insights_actor
+FROM campaign_build
+ORDER BY customer_id ASC, insights_actor ASC
+LIMIT 5

@@ -1,0 +1,5 @@
+SELECT customer_id, category_name,
+       COUNT(*) AS rental_count,
+       MAX(rental_date) AS recent_rental_date
+FROM complete_joint_dataset
+GROUP BY customer_id, category_name

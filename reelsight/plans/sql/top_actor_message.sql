@@ -1,0 +1,16 @@
+WITH named AS (
+  SELECT customer_id, rental_count,
+         array_to_string(list_transform(
+           regexp_extract_all(lower(first_name), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
+           lambda p: upper(left(p, 1)) || substr(p, 2)), '') AS first_tc,
+         array_to_string(list_transform(
+           regexp_extract_all(lower(last_name), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
+           lambda p: upper(left(p, 1)) || substr(p, 2)), '') AS last_tc
+  FROM top_actor_counts
+)
+SELECT customer_id,
+       first_tc || ' ' || last_tc AS actor_name,
+       CONCAT('You''ve watched ', rental_count, ' films featuring ', first_tc, ' ', last_tc,
+              '! Here are some other films ', first_tc,
+              ' stars in that might interest you!') AS insight
+FROM named

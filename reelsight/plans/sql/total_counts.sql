@@ -1,0 +1,3 @@
+SELECT customer_id, CAST(SUM(rental_count) AS BIGINT) AS total_rental_count
+FROM category_counts
+GROUP BY customer_id
