@@ -1,0 +1,2 @@
+SELECT CAST(PERCENTILE_CONT(0.8) WITHIN GROUP (ORDER BY rental_count) AS DOUBLE) AS "80th_percentile"
+FROM top_actor_counts

@@ -1,0 +1,2 @@
+SELECT CAST((2 * SUM(rental_count) + COUNT(*)) // (2 * COUNT(*)) AS BIGINT) AS average_rental_count
+FROM top_actor_counts

@@ -1,0 +1,3 @@
+SELECT CAST(CAST((200 * SUM(percentile) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(20, 0)) / 100
+            AS DECIMAL(10, 2)) AS average_percentile
+FROM first_category_insights

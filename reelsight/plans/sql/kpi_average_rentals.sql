@@ -1,0 +1,2 @@
+SELECT CAST((2 * SUM(total_rental_count) + COUNT(*)) // (2 * COUNT(*)) AS BIGINT) AS average_count_films_watched
+FROM total_counts

@@ -1,0 +1 @@
+SELECT COUNT(DISTINCT customer_id) AS user_count FROM campaign_build

@@ -1,0 +1,11 @@
+WITH titles AS (
+  SELECT title FROM category_recommendations
+  UNION
+  SELECT title FROM actor_recommendations
+), t AS (
+  SELECT COUNT(DISTINCT title) AS n FROM titles
+), f AS (
+  SELECT COUNT(film_id) AS n FROM film
+)
+SELECT CAST(CASE WHEN f.n = 0 THEN NULL ELSE (200 * t.n + f.n) // (2 * f.n) END AS BIGINT) AS coverage_pct
+FROM t, f

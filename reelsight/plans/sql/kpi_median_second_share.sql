@@ -1,0 +1,3 @@
+SELECT CAST(PERCENTILE_CONT(0.5) WITHIN GROUP (ORDER BY total_percentage) AS DOUBLE) AS median_value
+FROM second_category_insights
+WHERE total_percentage IS NOT NULL

@@ -1,0 +1,10 @@
+WITH titles AS (
+  SELECT title FROM category_recommendations
+  UNION ALL
+  SELECT title FROM actor_recommendations
+)
+SELECT title, COUNT(*) AS total_users
+FROM titles
+GROUP BY title
+ORDER BY total_users DESC, title ASC
+LIMIT 1

@@ -1,0 +1,9 @@
+WITH reach AS (
+  SELECT category_name, COUNT(DISTINCT customer_id) AS total_users
+  FROM first_category_insights
+  GROUP BY category_name
+), ranked AS (
+  SELECT category_name, RANK() OVER (ORDER BY total_users DESC) AS category_rank
+  FROM reach
+)
+SELECT category_name FROM ranked WHERE category_rank = 4

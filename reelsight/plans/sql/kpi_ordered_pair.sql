@@ -1,0 +1,5 @@
+SELECT cat_1 || ' and ' || cat_2 AS cat_combo, COUNT(*) AS user_count
+FROM campaign_build
+GROUP BY cat_1 || ' and ' || cat_2
+ORDER BY user_count DESC, cat_combo ASC
+LIMIT 1

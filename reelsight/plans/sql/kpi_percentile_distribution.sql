@@ -1,0 +1,10 @@
+WITH counts AS (
+  SELECT percentile, COUNT(*) AS count
+  FROM first_category_insights
+  GROUP BY percentile
+)
+SELECT percentile, count,
+       CAST(round_even(100 * CUME_DIST() OVER (ORDER BY percentile), 0) AS BIGINT) AS cumulative_distribution
+FROM counts
+ORDER BY percentile
+LIMIT 5

@@ -1,0 +1,16 @@
+WITH named AS (
+  SELECT array_to_string(list_transform(
+           regexp_extract_all(lower(first_name), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
+           lambda p: upper(left(p, 1)) || substr(p, 2)), '')
+         || ' ' ||
+         array_to_string(list_transform(
+           regexp_extract_all(lower(last_name), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
+           lambda p: upper(left(p, 1)) || substr(p, 2)), '') AS actor_full_name,
+         rental_count
+  FROM top_actor_counts
+)
+SELECT actor_full_name, CAST(SUM(rental_count) AS BIGINT) AS user_count
+FROM named
+GROUP BY actor_full_name
+ORDER BY user_count DESC, actor_full_name ASC
+LIMIT 1

@@ -1,0 +1,5 @@
+SELECT category_name, COUNT(DISTINCT customer_id) AS total_users
+FROM first_category_insights
+GROUP BY category_name
+ORDER BY total_users DESC, category_name ASC
+LIMIT 1

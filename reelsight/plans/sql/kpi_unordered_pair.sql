@@ -1,0 +1,11 @@
+WITH pairs AS (
+  SELECT cat_1, cat_2, COUNT(*) AS n
+  FROM campaign_build
+  GROUP BY cat_1, cat_2
+)
+SELECT a.cat_1 || ' and ' || a.cat_2 || ' | ' || a.cat_2 || ' and ' || a.cat_1 AS joint_combo,
+       a.n + b.n AS final_count
+FROM pairs AS a
+JOIN pairs AS b ON a.cat_1 = b.cat_2 AND a.cat_2 = b.cat_1
+ORDER BY final_count DESC, joint_combo ASC
+LIMIT 1

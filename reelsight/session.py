@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session names none."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
@@ -24,9 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             # survive a restart use its stable parent.
             root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a folder "
-            "on storage shared by all executors")
+        # No checkpoint folder named: use one under the warehouse folder, which
+        # a cluster keeps on shared storage, and register it for checkpoint().
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
