@@ -1,0 +1,2 @@
+-- over: rental = rental_current_state_merge
+SELECT * FROM campaign_build
