@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, version: str,
+def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str,
                    columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per non-NULL-or-NULL ``key``: the row with the greatest ``version``.
+    """One row per key (NULL is a key value of its own): the row with the greatest ``version``.
 
     NULLs in the chosen row stay NULL; nothing is filled in from older rows.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     cols = list(columns or df.columns)
-    payload = [c for c in cols if c != key]
-    latest = df.groupBy(key).agg(
+    payload = [c for c in cols if c not in keys]
+    latest = df.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in payload]), F.col(version)).alias("_row"))
-    return latest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols])

@@ -1,0 +1 @@
+SELECT * FROM category_counts

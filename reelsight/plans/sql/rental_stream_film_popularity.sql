@@ -1,0 +1 @@
+SELECT * FROM film_counts

@@ -1,0 +1 @@
+SELECT * FROM top_categories
