@@ -1,0 +1,4 @@
+SELECT customer_id,
+       MAX(CASE WHEN category_rank = 1 THEN category_name END) AS cat_1,
+       MAX(CASE WHEN category_rank = 2 THEN category_name END) AS cat_2
+FROM top_categories GROUP BY customer_id

@@ -1,0 +1,3 @@
+SELECT customer_id, category_name,
+       CUME_DIST() OVER (PARTITION BY customer_id ORDER BY rental_count ASC) AS cume_dist
+FROM category_counts

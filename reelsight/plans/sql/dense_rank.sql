@@ -1,0 +1,3 @@
+SELECT customer_id, category_name,
+       CAST(DENSE_RANK() OVER (PARTITION BY customer_id ORDER BY rental_count DESC, category_name ASC) AS INTEGER) AS rank
+FROM category_counts

@@ -1,0 +1,2 @@
+SELECT customer_id, MAX(rental_date) AS latest, MAX(title) AS max_title
+FROM complete_joint_dataset GROUP BY customer_id

@@ -1,0 +1,9 @@
+WITH pairs AS (
+  SELECT t1.category_name AS a, t2.category_name AS b, COUNT(*) AS n
+  FROM top_categories AS t1
+  JOIN top_categories AS t2 ON t1.customer_id = t2.customer_id
+  WHERE t1.category_rank = 1 AND t2.category_rank = 2
+  GROUP BY t1.category_name, t2.category_name
+)
+SELECT l.a, l.b, l.n AS n_ab, r.n AS n_ba
+FROM pairs AS l JOIN pairs AS r ON l.a = r.b AND l.b = r.a

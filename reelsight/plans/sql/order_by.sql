@@ -1,0 +1,2 @@
+SELECT * FROM category_counts
+ORDER BY rental_count DESC, customer_id ASC NULLS FIRST, category_name ASC

@@ -1,0 +1,2 @@
+SELECT film_id, category_name, COUNT(*) OVER (PARTITION BY film_id) AS categories
+FROM film_counts

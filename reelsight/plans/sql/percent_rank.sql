@@ -1,0 +1,3 @@
+SELECT customer_id, category_name,
+       PERCENT_RANK() OVER (PARTITION BY customer_id ORDER BY rental_count DESC) AS pct_rank
+FROM category_counts

@@ -1,0 +1,6 @@
+WITH totals AS (
+  SELECT category_name, SUM(rental_count) AS rentals FROM category_counts GROUP BY category_name
+)
+SELECT category_name, CAST(rentals AS BIGINT) AS rentals,
+       CAST(RANK() OVER (ORDER BY rentals DESC) AS INTEGER) AS rank
+FROM totals

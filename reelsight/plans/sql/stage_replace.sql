@@ -1,0 +1 @@
+SELECT * FROM total_counts

@@ -1,0 +1,6 @@
+SELECT * FROM (
+  SELECT film_id, actor_id, title, rental_count,
+         CAST(DENSE_RANK() OVER (PARTITION BY actor_id ORDER BY rental_count DESC, title ASC) AS INTEGER) AS film_rank
+  FROM actor_film_counts
+) AS ranked
+WHERE film_rank <= 3

@@ -1,0 +1,3 @@
+SELECT * FROM total_counts
+ORDER BY total_rental_count DESC, customer_id ASC NULLS FIRST
+LIMIT 10

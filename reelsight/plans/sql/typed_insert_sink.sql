@@ -1,0 +1 @@
+SELECT customer_id, category_name, rental_count, category_rank FROM top_categories

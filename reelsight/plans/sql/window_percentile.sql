@@ -1,0 +1,4 @@
+SELECT customer_id, category_name, total_percentage,
+       CAST((SELECT PERCENTILE_CONT(0.5) WITHIN GROUP (ORDER BY total_percentage)
+             FROM second_category_insights) AS DOUBLE) AS median_share
+FROM second_category_insights
