@@ -15,6 +15,7 @@ join, which needs equal non-NULL ids.
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -50,16 +51,35 @@ CAMPAIGN_COLUMNS = [
     "insights_cat_1", "insights_cat_2", "insights_actor",
 ]
 
-# Order in which the stages are built; every later stage reads earlier ones.
-STAGE_ORDER = [
-    "complete_joint_dataset", "category_counts", "total_counts", "top_categories",
-    "average_category_count", "top_category_percentile", "first_category_insights",
-    "second_category_insights", "film_counts", "category_film_exclusions",
-    "category_recommendations", "actor_joint_dataset", "top_actor_counts",
-    "actor_film_counts", "actor_film_exclusions", "actor_recommendations",
-    "first_category_message", "second_category_message", "top_actor_message",
-    "wide_category_recommendations", "wide_actor_recommendations", "campaign",
-]
+# Stages and the stages each one reads, in an order where every stage comes
+# after what it reads.
+STAGE_DEPS: dict[str, list[str]] = {
+    "complete_joint_dataset": [],
+    "actor_joint_dataset": [],
+    "category_counts": ["complete_joint_dataset"],
+    "film_counts": ["complete_joint_dataset"],
+    "category_film_exclusions": ["complete_joint_dataset"],
+    "total_counts": ["category_counts"],
+    "top_categories": ["category_counts"],
+    "average_category_count": ["category_counts"],
+    "top_category_percentile": ["category_counts", "top_categories"],
+    "first_category_insights": ["top_category_percentile", "average_category_count"],
+    "second_category_insights": ["top_categories", "total_counts"],
+    "category_recommendations": ["top_categories", "film_counts", "category_film_exclusions"],
+    "top_actor_counts": ["actor_joint_dataset"],
+    "actor_film_counts": ["actor_joint_dataset"],
+    "actor_film_exclusions": ["complete_joint_dataset", "category_recommendations"],
+    "actor_recommendations": ["top_actor_counts", "actor_film_counts", "actor_film_exclusions",
+                              "category_recommendations"],
+    "first_category_message": ["first_category_insights"],
+    "second_category_message": ["second_category_insights"],
+    "top_actor_message": ["top_actor_counts"],
+    "wide_category_recommendations": ["category_recommendations"],
+    "wide_actor_recommendations": ["actor_recommendations"],
+    "campaign": ["first_category_message", "second_category_message", "top_actor_message",
+                 "wide_category_recommendations", "wide_actor_recommendations"],
+}
+STAGE_ORDER = list(STAGE_DEPS)
 
 
 def film_categories(t: Tables) -> DataFrame:
@@ -249,10 +269,17 @@ class CampaignStages:
 
     @cached_property
     def top_actor_counts(self) -> DataFrame:
-        per_actor = (self._customer_films().join(film_cast(self.t), "film_id")
-                     .groupBy("customer_id", "actor_id", "first_name", "last_name")
-                     .agg(F.sum("_n").cast("long").alias("rental_count"),
-                          F.max("_latest").alias("_latest")))
+        if self.store is not None:
+            # The cast join is already written: aggregate its rows directly.
+            per_actor = affinity(self.actor_joint_dataset,
+                                 ["customer_id", "actor_id", "first_name", "last_name"],
+                                 "rental_date", latest_name="_latest")
+        else:
+            # Reduce rentals to (customer, film) before the cast fan-out.
+            per_actor = (self._customer_films().join(film_cast(self.t), "film_id")
+                         .groupBy("customer_id", "actor_id", "first_name", "last_name")
+                         .agg(F.sum("_n").cast("long").alias("rental_count"),
+                              F.max("_latest").alias("_latest")))
         ranked = dense_top_k(
             per_actor, ["customer_id"],
             [F.col("rental_count").desc(), F.col("_latest").desc_nulls_first(),
@@ -264,6 +291,14 @@ class CampaignStages:
 
     @cached_property
     def actor_film_counts(self) -> DataFrame:
+        if self.store is not None:
+            joint = self.actor_joint_dataset
+            popularity = joint.groupBy("film_id").agg(
+                F.count_distinct("rental_id").alias("rental_count"))
+            df = (joint.select("film_id", "actor_id", "title").distinct()
+                  .join(popularity, "film_id")
+                  .select("film_id", "actor_id", "title", "rental_count"))
+            return self._stage("actor_film_counts", df)
         rented = rented_films(self.t)
         popularity = rented.groupBy("film_id").agg(
             F.count_distinct("rental_id").alias("rental_count"))
@@ -362,11 +397,30 @@ class CampaignStages:
                 .orderBy(F.col("customer_id").asc(), F.col("insights_actor").asc())
                 .limit(rows))
 
-    def build_all(self) -> DataFrame:
-        for name in STAGE_ORDER:
-            getattr(self, name)
+    def build_all(self, parallel: bool = True) -> DataFrame:
+        """Build every stage; with ``parallel``, independent stages run as concurrent jobs.
+
+        Each stage starts as soon as the stages it reads are built, so the
+        wall time follows the longest dependency chain rather than the sum of
+        all stages. Spark runs the concurrent jobs on the same executors.
+        """
+        if not parallel:
+            for name in STAGE_ORDER:
+                getattr(self, name)
+            return self.campaign
+        with ThreadPoolExecutor(max_workers=len(STAGE_ORDER)) as pool:
+            done: dict[str, Future] = {}
+            for name in STAGE_ORDER:
+                done[name] = pool.submit(self._build_after, name, [done[d] for d in STAGE_DEPS[name]])
+            for f in done.values():
+                f.result()
         return self.campaign
 
+    def _build_after(self, name: str, deps: list[Future]) -> None:
+        for d in deps:
+            d.result()
+        getattr(self, name)
+
     # ---- checks --------------------------------------------------------------
 
     def violations(self) -> DataFrame:

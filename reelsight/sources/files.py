@@ -16,7 +16,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]"
 
 
 def csv_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header against a declared schema; malformed rows fail the read."""
+    """Read CSV files with a header against a declared schema; malformed rows fail the read.
+
+    An empty field is NULL; spaces inside or around a value are kept.
+    """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("mode", "FAILFAST")
