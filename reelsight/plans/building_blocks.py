@@ -363,6 +363,7 @@ def initcap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upper_lower(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film titles in upper and lower case."""
     f = _t(spark, data_dir).film
     return f.select("film_id", F.upper("title").alias("upper_title"),
                     F.lower("title").alias("lower_title"))
