@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsight.session import checkpoint_root
+
 
 def affinity(events: DataFrame, keys: Sequence[str], time_col: str,
              count_name: str = "rental_count", latest_name: str = "latest") -> DataFrame:
@@ -35,3 +37,42 @@ def dense_top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column]
     """Keep rows whose dense rank within ``partition`` is at most ``k``."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_name, F.dense_rank().over(w)).where(F.col(rank_name) <= F.lit(k))
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "_gpos") -> DataFrame:
+    """Number the rows 0, 1, 2, ... in ``order``, without a single-partition window.
+
+    The rows are range-partitioned and sorted by ``order``; each row's number
+    is the row count of the partitions before its own plus its index inside
+    its partition. The sorted, locally numbered rows are checkpointed so the
+    partition counts and the rows come from the same physical layout. Only
+    the per-partition counts (one row per partition) are combined globally.
+    """
+    checkpoint_root(df.sparkSession)
+    local = (df.orderBy(*order)
+             .withColumn("_pid", F.spark_partition_id())
+             .withColumn("_mid", F.monotonically_increasing_id())
+             .checkpoint(eager=True))
+    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sorted data: a bounded broadcast.
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    numbered = local.join(F.broadcast(offsets), "_pid")
+    inside = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return numbered.withColumn(name, F.col("_off") + inside).drop("_pid", "_mid", "_off")
+
+
+def dense_positions(df: DataFrame, group: str, order: Sequence[Column], keys: Sequence[str],
+                    name: str = "_pos", few_groups: bool = False) -> DataFrame:
+    """Dense rank of ``keys`` within ``group`` by ``order``, computed by a distributed sort.
+
+    Equal keys share a position. Equivalent to ``dense_rank()`` over
+    ``partitionBy(group).orderBy(order)`` but no group is sorted in one task.
+    Returns one row per distinct (group, keys) with the position.
+    """
+    distinct = df.select(group, *keys).distinct()
+    numbered = global_positions(distinct, [F.col(group).asc_nulls_first(), *order])
+    first = numbered.groupBy(group).agg(F.min("_gpos").alias("_first"))
+    first = F.broadcast(first) if few_groups else first
+    return (numbered.join(first, group)
+            .select(group, *keys, (F.col("_gpos") - F.col("_first") + 1).alias(name)))

@@ -25,16 +25,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsight.operators.ranking import dense_top_k
+from reelsight.operators.ranking import dense_positions, dense_top_k
 
 
 def rank_items(items: DataFrame, group: str, popularity: str, title: str,
-               pos_name: str = "_pos") -> DataFrame:
+               pos_name: str = "_pos", few_groups: bool = False) -> DataFrame:
     """Dense position of every item within its group by popularity desc, title asc."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(group).orderBy(F.col(popularity).desc(), F.col(title).asc())
-    return items.withColumn(pos_name, F.dense_rank().over(w))
+    positions = dense_positions(
+        items, group, [F.col(popularity).desc(), F.col(title).asc()], [popularity, title],
+        pos_name, few_groups)
+    return items.join(positions, [group, popularity, title])
 
 
 def recommend_unseen(preferences: DataFrame, items: DataFrame, exclusions: DataFrame, *,
@@ -52,7 +52,7 @@ def recommend_unseen(preferences: DataFrame, items: DataFrame, exclusions: DataF
     of fixed size (film categories), so their depth table may be broadcast;
     otherwise the join strategy is left to the adaptive planner.
     """
-    ranked = rank_items(items, group, popularity, title)
+    ranked = rank_items(items, group, popularity, title, few_groups=few_groups)
     depth = ranked.groupBy(group).agg(F.max("_pos").alias("_depth"))
     prefs = preferences.join(F.broadcast(depth) if few_groups else depth, group, "inner")
     wanted = prefs.withColumn(
