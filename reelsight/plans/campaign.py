@@ -432,11 +432,15 @@ class CampaignStages:
         watched = self.category_film_exclusions.where(F.col("customer_id").isNotNull())
         cat = self.category_recommendations.select("customer_id", "film_id")
         act = self.actor_recommendations.select("customer_id", "film_id")
-        recs = cat.unionByName(act)
-        bad_watched = recs.join(watched, ["customer_id", "film_id"], "left_semi").count()
-        overlap = cat.join(act, ["customer_id", "film_id"], "left_semi").count()
-        spark = self.t.spark
-        return spark.createDataFrame(
-            [("watched_recommended", bad_watched), ("overlapping_lists", overlap)],
-            "check string, violations long",
-        )
+        bad_watched = (cat.unionByName(act).join(watched, ["customer_id", "film_id"], "left_semi")
+                       .select(F.lit("watched_recommended").alias("check")))
+        overlap = (cat.join(act, ["customer_id", "film_id"], "left_semi")
+                   .select(F.lit("overlapping_lists").alias("check")))
+        return bad_watched.unionByName(overlap).agg(
+            F.count_if(F.col("check") == "watched_recommended").alias("watched_recommended"),
+            F.count_if(F.col("check") == "overlapping_lists").alias("overlapping_lists"),
+        ).select(F.explode(F.array(
+            F.struct(F.lit("watched_recommended").alias("check"),
+                     F.col("watched_recommended").alias("violations")),
+            F.struct(F.lit("overlapping_lists").alias("check"),
+                     F.col("overlapping_lists").alias("violations")))).alias("c")).select("c.*")

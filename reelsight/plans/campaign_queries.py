@@ -139,6 +139,11 @@ def campaign_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_campaign(Tables(spark, data_dir), out).campaign
 
 
+def final_data_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign table as one lazily planned query, without writing its stages."""
+    return _stages(spark, data_dir).campaign
+
+
 def campaign_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five campaign rows by customer and actor message."""
     return _stages(spark, data_dir).preview(5)

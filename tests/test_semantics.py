@@ -156,3 +156,13 @@ def test_null_keys_neither_orphan_nor_shared(spark):
     assert stats == {"child_rows": 3, "child_null_keys": 1, "child_keys": 2, "parent_keys": 1,
                      "orphan_keys": 1, "unused_parent_keys": 0, "shared_keys": 1,
                      "max_child_rows": 1, "max_parent_rows": 1}
+
+
+def test_campaign_checks_catch_broken_lists(spark):
+    films = [(1, "A1", "A"), (2, "A2", "A")]
+    s = CampaignStages(make_tables(spark, [(1, 7, 1, ts(1))], films))
+    recs = "customer_id long, film_id long"
+    s.__dict__["category_recommendations"] = spark.createDataFrame([(7, 1), (7, 2)], recs)
+    s.__dict__["actor_recommendations"] = spark.createDataFrame([(7, 2)], recs)
+    got = {r.check: r.violations for r in s.violations().collect()}
+    assert got == {"watched_recommended": 1, "overlapping_lists": 1}
