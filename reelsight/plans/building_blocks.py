@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from reelsight.functions.text import render, title_case
 from reelsight.operators.ranking import dense_top_k
 from reelsight.plans.campaign import CampaignStages, StageStore
-from reelsight.session import job_dir
+from reelsight.session import detach, job_dir
 from reelsight.sources import files
 from reelsight.sources.loading import check_rows
 from reelsight.sources.tables import SCHEMAS, Tables
@@ -38,14 +38,14 @@ def csv_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actors written as CSV (CRLF, header, padding kept) and read back with their schema."""
     path = f"{job_dir(spark, 'csv_source', data_dir)}/actor"
     files.csv_sink(_t(spark, data_dir).actor, path)
-    return files.csv_source(spark, path, SCHEMAS["actor"])
+    return detach(files.csv_source(spark, path, SCHEMAS["actor"]))
 
 
 def json_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff written as JSON (booleans, NULLs, binary, timestamps) and read back."""
     path = f"{job_dir(spark, 'json_source', data_dir)}/staff"
     files.json_sink(_t(spark, data_dir).staff, path)
-    return files.json_source(spark, path, SCHEMAS["staff"])
+    return detach(files.json_source(spark, path, SCHEMAS["staff"]))
 
 
 def typed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def stage_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     store.save("total_counts", totals)
     staged = spark.read.parquet(store.path("total_counts"))
     staged.createOrReplaceTempView("total_counts")
-    return spark.table("total_counts")
+    return detach(spark.table("total_counts"))
 
 
 def typed_insert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def typed_insert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
     top = _stages(spark, data_dir).top_categories.select(
         "customer_id", "category_name", "rental_count", "category_rank")
-    return files.typed_insert(top, target, f"{job_dir(spark, 'typed_insert', data_dir)}/top_categories")
+    path = f"{job_dir(spark, 'typed_insert', data_dir)}/top_categories"
+    return detach(files.typed_insert(top, target, path))
 
 
 # ---- projections, filters and predicates ------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsight.plans.campaign import CampaignStages, StageStore
-from reelsight.session import job_dir
+from reelsight.session import detach, job_dir
 from reelsight.sources.tables import Tables
 
 
@@ -136,7 +136,7 @@ def run_campaign(tables: Tables, out_dir: str) -> CampaignStages:
 def campaign_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personalised campaign table, written with all its stages."""
     out = job_dir(spark, "campaign", data_dir)
-    return run_campaign(Tables(spark, data_dir), out).campaign
+    return detach(run_campaign(Tables(spark, data_dir), out).campaign)
 
 
 def final_data_asset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelsight.functions.numeric import bround_double, mean_half_up, percent_half_up
 from reelsight.functions.text import title_case
 from reelsight.plans.campaign import CampaignStages, StageStore
-from reelsight.session import job_dir
+from reelsight.session import detach, job_dir
 from reelsight.sources.tables import Tables
 
 
@@ -222,4 +222,4 @@ def campaign_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = CampaignStages(Tables(spark, data_dir),
                             store=StageStore(job_dir(spark, "kpi_report", data_dir)))
     stages.build_all()
-    return kpi_report(stages)
+    return detach(kpi_report(stages))

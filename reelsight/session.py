@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,6 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def detach(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` checkpointed, so they no longer depend on the files read.
+
+    Jobs that replace their output tables on every run return detached
+    results: a later run overwriting the tables cannot pull files from under
+    a result an earlier run returned.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def dataset_tag(data_dir: str) -> str:
     """A short stable name for a data folder, used to keep job outputs apart."""
     base = os.path.basename(data_dir.rstrip("/")) or "data"

@@ -154,3 +154,11 @@ def test_learned_recommendations_laws(spark, data_root):
         assert all(rs[i].score >= rs[i + 1].score for i in range(len(rs) - 1))
     report = spark.read.parquet(f"{rec.root}/holdout_report").first()
     assert report.customers == len(customers) and 0 <= report.hit_rate_at_3 <= 1
+
+
+def test_rerun_keeps_earlier_results_readable(spark, data_root):
+    from reelsight.plans import campaign_queries
+    d = os.path.join(data_root, "sf0.001")
+    first = campaign_queries.campaign_build(spark, d)
+    second = campaign_queries.campaign_build(spark, d)
+    assert _bag(first) == _bag(second)
