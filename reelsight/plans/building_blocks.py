@@ -95,9 +95,10 @@ def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals of one staff member returned no earlier than they were taken out."""
+    """Rentals returned in the year they were taken out, and not before they were."""
     r = _t(spark, data_dir).rental
-    return r.where((F.col("staff_id") == 1) & (F.col("rental_date") <= F.col("return_date")))
+    return r.where((F.year("rental_date") == F.year("return_date"))
+                   & (F.col("rental_date") <= F.col("return_date")))
 
 
 def case_when(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1,2 @@
-SELECT * FROM rental WHERE staff_id = 1 AND rental_date <= return_date
+SELECT * FROM rental
+WHERE year(rental_date) = year(return_date) AND rental_date <= return_date
