@@ -8,9 +8,8 @@ lineage (a lost executor recomputes from the table, not from the raw scans)
 and leaves the intermediate tables behind for inspection.
 
 Semantics: counts are rental rows (a film in two categories counts in both),
-ties are kept at every rank,
-and a NULL customer id is a customer of its own until the final campaign
-join, which needs equal non-NULL ids.
+ties are kept at every rank, and a NULL customer id is a customer of its own
+until the final campaign join, which needs equal non-NULL ids.
 """
 
 from __future__ import annotations
