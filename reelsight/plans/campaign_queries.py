@@ -99,22 +99,27 @@ def actor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_category_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-category insight sentence per customer."""
     return _stages(spark, data_dir).first_category_message
 
 
 def second_category_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second-category insight sentence per customer."""
     return _stages(spark, data_dir).second_category_message
 
 
 def top_actor_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The favourite-actor sentence and display name per customer."""
     return _stages(spark, data_dir).top_actor_message
 
 
 def wide_category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category recommendations pivoted into six title slots per customer."""
     return _stages(spark, data_dir).wide_category_recommendations
 
 
 def wide_actor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actor recommendations pivoted into three title slots per customer."""
     return _stages(spark, data_dir).wide_actor_recommendations
 
 
