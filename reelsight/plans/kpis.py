@@ -162,58 +162,72 @@ def _stages(spark: SparkSession, data_dir: str) -> CampaignStages:
 
 
 def kpi_most_recommended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title in the most recommendation rows."""
     return most_recommended(_stages(spark, data_dir))
 
 
 def kpi_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers in the campaign."""
     return campaign_reach(_stages(spark, data_dir))
 
 
 def kpi_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of the catalogue that any recommendation names."""
     return catalog_coverage(_stages(spark, data_dir))
 
 
 def kpi_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category that is first for the most customers."""
     return top_category(_stages(spark, data_dir))
 
 
 def kpi_nth_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category ranked fourth by customers who have it first."""
     return nth_category(_stages(spark, data_dir), 4)
 
 
 def kpi_average_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean first-category percentile, to two places."""
     return average_percentile(_stages(spark, data_dir))
 
 
 def kpi_percentile_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and cumulative share of the five lowest percentile values."""
     return percentile_distribution(_stages(spark, data_dir))
 
 
 def kpi_median_second_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median share of history taken by the second category."""
     return median_second_share(_stages(spark, data_dir))
 
 
 def kpi_actor_count_p80(spark: SparkSession, data_dir: str) -> DataFrame:
+    """80th percentile of favourite-actor rental counts."""
     return actor_count_p80(_stages(spark, data_dir))
 
 
 def kpi_average_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rentals per customer, rounded."""
     return average_rentals(_stages(spark, data_dir))
 
 
 def kpi_ordered_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent (first, second) category pair."""
     return ordered_pair(_stages(spark, data_dir))
 
 
 def kpi_top_actor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actor display name with the most favourite-actor rentals."""
     return top_actor(_stages(spark, data_dir))
 
 
 def kpi_average_actor_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean favourite-actor rental count, rounded."""
     return average_actor_count(_stages(spark, data_dir))
 
 
 def kpi_unordered_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent category pair seen in both orders."""
     return unordered_pair(_stages(spark, data_dir))
 
 
