@@ -144,6 +144,14 @@ class CampaignStages:
         self.k = categories
         self.n = films
 
+    def seed(self, **stages: DataFrame) -> "CampaignStages":
+        """Use already computed stages (e.g. maintained incrementally) instead of building them."""
+        for name, df in stages.items():
+            if name not in STAGE_DEPS:
+                raise KeyError(f"unknown stage {name}")
+            self.__dict__[name] = df
+        return self
+
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         return self.store.save(name, df) if self.store is not None else df
 

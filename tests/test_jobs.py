@@ -61,16 +61,19 @@ def test_streams_resume_after_stop(spark, data_root):
     streams = RentalStreams(spark, Tables(spark, data_dir), src, root, files_per_batch=1)
     streams.run_current_state()
     streams.run_category_counts(with_top=True)
+    streams.run_campaign_refresh()
     pq.write_table(chunks[2], f"{src}/rental-2.parquet")
     resumed = RentalStreams(spark, Tables(spark, data_dir), src, root, files_per_batch=1)
     state = resumed.run_current_state()
     counts = resumed.run_category_counts(with_top=True)
     top = resumed.top_table().read()
+    campaign = resumed.run_campaign_refresh()
     batch = CampaignStages(Tables(spark, data_dir))
     rental = Tables(spark, data_dir).rental
     assert _bag(state) == _bag(latest_per_key(rental, "rental_id", "last_update"))
     assert _bag(counts) == _bag(batch.category_counts)
     assert _bag(top) == _bag(batch.top_categories)
+    assert _bag(campaign) == _bag(batch.campaign)
 
 
 def test_load_quarantines_broken_rows(spark, data_root):
