@@ -13,6 +13,7 @@ cached or collected, and the report counts come from the written tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,30 +59,38 @@ def check_rows(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn("_reason", rejection_reason(table))
 
 
+def load_table(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
+    """Write one typed table and its quarantined rows; return its one-row load report."""
+    out = out_dir.rstrip("/")
+    checked = check_rows(read_table(spark, data_dir, name), name)
+    typed_path = f"{out}/typed/{name}"
+    quarantine_path = f"{out}/quarantine/table_name={name}"
+    (checked.where(F.col("_reason").isNull()).drop("_reason")
+     .write.mode("overwrite").parquet(typed_path))
+    cols = [c for c in checked.columns if c != "_reason"]
+    (checked.where(F.col("_reason").isNotNull())
+     .select(F.col("_reason").alias("reason"),
+             F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row"))
+     .write.mode("overwrite").parquet(quarantine_path))
+    # One aggregate over the three row sets, each tagged with what it is.
+    kinds = (read_table(spark, data_dir, name).select(F.lit("read").alias("_kind"))
+             .unionByName(spark.read.parquet(typed_path).select(F.lit("loaded").alias("_kind")))
+             .unionByName(spark.read.parquet(quarantine_path)
+                          .select(F.lit("rejected").alias("_kind"))))
+    return kinds.agg(
+        F.count_if(F.col("_kind") == "read").alias("rows_read"),
+        F.count_if(F.col("_kind") == "loaded").alias("rows_loaded"),
+        F.count_if(F.col("_kind") == "rejected").alias("rows_rejected"),
+    ).select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected")
+
+
 def load_tables(spark: SparkSession, data_dir: str, out_dir: str,
                 tables: list[str] | None = None) -> DataFrame:
-    """Write typed tables and the quarantine under ``out_dir``; return the load report."""
-    out = out_dir.rstrip("/")
-    report = []
-    for name in tables or LOADED_TABLES:
-        checked = check_rows(read_table(spark, data_dir, name), name)
-        typed_path = f"{out}/typed/{name}"
-        quarantine_path = f"{out}/quarantine/table_name={name}"
-        (checked.where(F.col("_reason").isNull()).drop("_reason")
-         .write.mode("overwrite").parquet(typed_path))
-        cols = [c for c in checked.columns if c != "_reason"]
-        (checked.where(F.col("_reason").isNotNull())
-         .select(F.col("_reason").alias("reason"),
-                 F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row"))
-         .write.mode("overwrite").parquet(quarantine_path))
-        # One aggregate over the three row sets, each tagged with what it is.
-        kinds = (read_table(spark, data_dir, name).select(F.lit("read").alias("_kind"))
-                 .unionByName(spark.read.parquet(typed_path).select(F.lit("loaded").alias("_kind")))
-                 .unionByName(spark.read.parquet(quarantine_path)
-                              .select(F.lit("rejected").alias("_kind"))))
-        report.append(kinds.agg(
-            F.count_if(F.col("_kind") == "read").alias("rows_read"),
-            F.count_if(F.col("_kind") == "loaded").alias("rows_loaded"),
-            F.count_if(F.col("_kind") == "rejected").alias("rows_rejected"),
-        ).select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected"))
-    return reduce(DataFrame.unionByName, report)
+    """Write typed tables and the quarantine under ``out_dir``; return the load report.
+
+    Tables load as concurrent jobs; each table's writes are independent.
+    """
+    names = tables or LOADED_TABLES
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        reports = list(pool.map(lambda n: load_table(spark, data_dir, out_dir, n), names))
+    return reduce(DataFrame.unionByName, reports)
