@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    builder = SparkSession.builder.appName(f"reelsight-{args.job}")
+    builder = (SparkSession.builder.appName(f"reelsight-{args.job}")
+               .config("spark.ui.enabled", "false"))
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
