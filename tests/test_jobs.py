@@ -165,3 +165,14 @@ def test_rerun_keeps_earlier_results_readable(spark, data_root):
     first = campaign_queries.campaign_build(spark, d)
     second = campaign_queries.campaign_build(spark, d)
     assert _bag(first) == _bag(second)
+
+
+def test_merge_matches_null_keys(spark):
+    schema = "customer_id long, category_name string, rental_count long, _batch long"
+    from pyspark.sql import types as T
+    st = T._parse_datatype_string(schema)
+    table = CurrentStateTable(spark, _scratch() + "/counts", ["customer_id", "category_name"], "_batch", st)
+    table.merge(spark.createDataFrame([(None, "A", 2, 0), (7, "A", 1, 0)], st))
+    table.merge(spark.createDataFrame([(None, "A", 5, 1), (None, "B", 1, 1)], st))
+    table.merge(spark.createDataFrame([(None, "A", 3, 0)], st))
+    assert _bag(table.read()) == Counter({(None, "A", 5, 1): 1, (7, "A", 1, 0): 1, (None, "B", 1, 1): 1})
