@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelsight.operators.current_state import latest_per_key
 from reelsight.plans import approx, kpis, profile
@@ -168,9 +169,10 @@ def test_rerun_keeps_earlier_results_readable(spark, data_root):
 
 
 def test_merge_matches_null_keys(spark):
-    schema = "customer_id long, category_name string, rental_count long, _batch long"
-    from pyspark.sql import types as T
-    st = T._parse_datatype_string(schema)
+    st = T.StructType([T.StructField("customer_id", T.LongType()),
+                       T.StructField("category_name", T.StringType()),
+                       T.StructField("rental_count", T.LongType()),
+                       T.StructField("_batch", T.LongType())])
     table = CurrentStateTable(spark, _scratch() + "/counts", ["customer_id", "category_name"], "_batch", st)
     table.merge(spark.createDataFrame([(None, "A", 2, 0), (7, "A", 1, 0)], st))
     table.merge(spark.createDataFrame([(None, "A", 5, 1), (None, "B", 1, 1)], st))
