@@ -138,11 +138,12 @@ def inner_join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rental with its film's title and language and its store's city."""
     t = _t(spark, data_dir)
     lang = t.language.select("language_id", F.col("name").alias("language"))
-    return (t.rental.select("rental_id", "inventory_id")
-            .join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
-            .join(t.film.select("film_id", "title", "language_id"), "film_id")
-            .join(F.broadcast(lang), "language_id")
-            .join(t.store.select("store_id", "city"), "store_id")
+    # The four dimensions are joined at copy level first; rentals meet them once, on the copy id.
+    copies = (t.inventory.select("inventory_id", "film_id", "store_id")
+              .join(t.film.select("film_id", "title", "language_id"), "film_id")
+              .join(F.broadcast(lang), "language_id")
+              .join(t.store.select("store_id", "city"), "store_id"))
+    return (t.rental.select("rental_id", "inventory_id").join(copies, "inventory_id")
             .select("rental_id", "title", "language", "city"))
 
 

@@ -86,7 +86,8 @@ def film_categories(t: Tables) -> DataFrame:
 
     Repeated film_category rows are kept on purpose: the campaign counts a
     rental once per matching link row. ``category`` is a fixed-size
-    dimension and is broadcast.
+    dimension and is broadcast. Rentals join this map on the copy id, so
+    popular films do not concentrate on one join key.
     """
     inv = t.inventory.select("inventory_id", "film_id")
     film = t.film.select("film_id", "title")
@@ -105,12 +106,27 @@ def film_cast(t: Tables) -> DataFrame:
     return links.join(actors, "actor_id")
 
 
-def rented_films(t: Tables) -> DataFrame:
-    """Rental rows whose copy and film exist: (rental_id, customer_id, rental_date, film_id, title)."""
+def copy_films(t: Tables) -> DataFrame:
+    """inventory_id -> (film_id, title) for copies whose film exists."""
     inv = t.inventory.select("inventory_id", "film_id")
     film = t.film.select("film_id", "title")
+    return inv.join(film, "film_id")
+
+
+def copy_cast(t: Tables) -> DataFrame:
+    """inventory_id -> (film_id, title, actor_id, first_name, last_name), cast links repeated as stored."""
+    return copy_films(t).join(film_cast(t), "film_id")
+
+
+def rented_films(t: Tables) -> DataFrame:
+    """Rental rows whose copy and film exist: (rental_id, customer_id, rental_date, film_id, title).
+
+    The catalogue is joined at copy level first, so the rentals meet it once,
+    on the copy id: a popular film's rentals spread over its many copies
+    instead of one join key.
+    """
     rentals = t.rental.select("rental_id", "rental_date", "inventory_id", "customer_id")
-    return (rentals.join(inv, "inventory_id").join(film, "film_id")
+    return (rentals.join(copy_films(t), "inventory_id")
             .select("rental_id", "customer_id", "rental_date", "film_id", "title"))
 
 
@@ -264,7 +280,8 @@ class CampaignStages:
 
     @cached_property
     def actor_joint_dataset(self) -> DataFrame:
-        df = (rented_films(self.t).join(film_cast(self.t), "film_id")
+        rentals = self.t.rental.select("rental_id", "rental_date", "inventory_id", "customer_id")
+        df = (rentals.join(copy_cast(self.t), "inventory_id")
               .select("customer_id", "rental_id", "rental_date", "film_id", "title",
                       "actor_id", "first_name", "last_name"))
         return self._stage("actor_joint_dataset", df)

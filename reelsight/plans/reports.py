@@ -33,8 +33,9 @@ def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = t.inventory.select("inventory_id", "film_id")
     links = t.film_category.select("film_id", "category_id")
     cats = t.category.select("category_id", F.col("name").alias("category"))
-    sales = (paid_copies(t).join(inv, "inventory_id").join(links, "film_id")
-             .join(F.broadcast(cats), "category_id")
+    # Copy -> category first; payments then meet it once, on the copy id.
+    copy_category = inv.join(links, "film_id").join(F.broadcast(cats), "category_id")
+    sales = (paid_copies(t).join(copy_category, "inventory_id")
              .groupBy("category").agg(F.sum("amount").cast("decimal(15,2)").alias("total_sales")))
     return sales.orderBy(F.col("total_sales").desc(), F.col("category").asc())
 
