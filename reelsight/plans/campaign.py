@@ -118,18 +118,6 @@ def copy_cast(t: Tables) -> DataFrame:
     return copy_films(t).join(film_cast(t), "film_id")
 
 
-def rented_films(t: Tables) -> DataFrame:
-    """Rental rows whose copy and film exist: (rental_id, customer_id, rental_date, film_id, title).
-
-    The catalogue is joined at copy level first, so the rentals meet it once,
-    on the copy id: a popular film's rentals spread over its many copies
-    instead of one join key.
-    """
-    rentals = t.rental.select("rental_id", "rental_date", "inventory_id", "customer_id")
-    return (rentals.join(copy_films(t), "inventory_id")
-            .select("rental_id", "customer_id", "rental_date", "film_id", "title"))
-
-
 class StageStore:
     """Writes each stage as a parquet table under ``root`` and reads it back.
 
@@ -286,24 +274,13 @@ class CampaignStages:
                       "actor_id", "first_name", "last_name"))
         return self._stage("actor_joint_dataset", df)
 
-    def _customer_films(self) -> DataFrame:
-        """Rentals reduced to (customer, film) before the cast fan-out."""
-        return affinity(rented_films(self.t), ["customer_id", "film_id"], "rental_date",
-                        count_name="_n", latest_name="_latest")
-
     @cached_property
     def top_actor_counts(self) -> DataFrame:
-        if self.store is not None:
-            # The cast join is already written: aggregate its rows directly.
-            per_actor = affinity(self.actor_joint_dataset,
-                                 ["customer_id", "actor_id", "first_name", "last_name"],
-                                 "rental_date", latest_name="_latest")
-        else:
-            # Reduce rentals to (customer, film) before the cast fan-out.
-            per_actor = (self._customer_films().join(film_cast(self.t), "film_id")
-                         .groupBy("customer_id", "actor_id", "first_name", "last_name")
-                         .agg(F.sum("_n").cast("long").alias("rental_count"),
-                              F.max("_latest").alias("_latest")))
+        # The cast fan-out happens inside each task (rentals meet the cast on
+        # the copy id) and is combined map-side before the shuffle.
+        per_actor = affinity(self.actor_joint_dataset,
+                             ["customer_id", "actor_id", "first_name", "last_name"],
+                             "rental_date", latest_name="_latest")
         ranked = dense_top_k(
             per_actor, ["customer_id"],
             [F.col("rental_count").desc(), F.col("_latest").desc_nulls_first(),
@@ -315,20 +292,12 @@ class CampaignStages:
 
     @cached_property
     def actor_film_counts(self) -> DataFrame:
-        if self.store is not None:
-            joint = self.actor_joint_dataset
-            popularity = joint.groupBy("film_id").agg(
-                F.count_distinct("rental_id").alias("rental_count"))
-            df = (joint.select("film_id", "actor_id", "title").distinct()
-                  .join(popularity, "film_id")
-                  .select("film_id", "actor_id", "title", "rental_count"))
-            return self._stage("actor_film_counts", df)
-        rented = rented_films(self.t)
-        popularity = rented.groupBy("film_id").agg(
+        joint = self.actor_joint_dataset
+        # Distinct (film, rental) pairs are deduplicated map-side, undoing the cast fan-out.
+        popularity = joint.groupBy("film_id").agg(
             F.count_distinct("rental_id").alias("rental_count"))
-        titles = rented.select("film_id", "title").distinct()
-        cast = film_cast(self.t).select("film_id", "actor_id").distinct()
-        df = (cast.join(titles, "film_id").join(popularity, "film_id")
+        df = (joint.select("film_id", "actor_id", "title").distinct()
+              .join(popularity, "film_id")
               .select("film_id", "actor_id", "title", "rental_count"))
         return self._stage("actor_film_counts", df)
 
