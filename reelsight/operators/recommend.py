@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 
 from reelsight.operators.ranking import dense_positions, dense_top_k
 
+# Positions every customer of a fixed-size group dimension may take from a broadcast slice.
+SHALLOW = 64
+
 
 def rank_items(items: DataFrame, group: str, popularity: str, title: str,
                pos_name: str = "_pos", few_groups: bool = False) -> DataFrame:
@@ -49,17 +52,29 @@ def recommend_unseen(preferences: DataFrame, items: DataFrame, exclusions: DataF
     customer matches no exclusion.
     Returns preference columns (minus budget) joined with item columns,
     plus ``rank_name``. ``few_groups`` says the groups come from a dimension
-    of fixed size (film categories), so their depth table may be broadcast;
-    otherwise the join strategy is left to the adaptive planner.
+    of fixed size (film categories): per-group tables and the first SHALLOW
+    positions of every group are then broadcast. Otherwise the join strategy
+    is left to the adaptive planner, whose skew handling splits the
+    partitions of popular groups.
     """
     ranked = rank_items(items, group, popularity, title, few_groups=few_groups)
     depth = ranked.groupBy(group).agg(F.max("_pos").alias("_depth"))
-    prefs = preferences.join(F.broadcast(depth) if few_groups else depth, group, "inner")
-    wanted = prefs.withColumn(
-        "_pos",
-        F.explode(F.sequence(F.lit(1), F.least(F.lit(n) + F.col(budget), F.col("_depth")).cast("int"))),
-    ).drop("_depth", budget)
-    pairs = wanted.join(ranked, [group, "_pos"], "inner").drop("_pos")
+    prefs = (preferences.join(F.broadcast(depth) if few_groups else depth, group, "inner")
+             .withColumn("_reach", F.least(F.lit(n) + F.col(budget), F.col("_depth")).cast("int"))
+             .drop("_depth", budget))
+    if few_groups:
+        # Every customer of a group probes its first positions, so those join
+        # keys are hot. Customers whose reach fits SHALLOW positions take them
+        # from a broadcast slice of at most (groups x SHALLOW) positions; only
+        # the few customers reaching deeper use the (group, position) join.
+        top = ranked.where(F.col("_pos") <= F.lit(SHALLOW))
+        light = (prefs.where(F.col("_reach") <= F.lit(SHALLOW))
+                 .join(F.broadcast(top), group, "inner")
+                 .where(F.col("_pos") <= F.col("_reach")))
+        heavy = _deep_pairs(prefs.where(F.col("_reach") > F.lit(SHALLOW)), ranked, group)
+        pairs = light.unionByName(heavy).drop("_pos", "_reach")
+    else:
+        pairs = _deep_pairs(prefs, ranked, group).drop("_pos", "_reach")
     fresh = pairs.join(
         exclusions.select(F.col(customer), F.col(item)),
         [customer, item], "left_anti",
@@ -68,3 +83,9 @@ def recommend_unseen(preferences: DataFrame, items: DataFrame, exclusions: DataF
         fresh, [customer, *slot],
         [F.col(popularity).desc(), F.col(title).asc()], n, rank_name,
     )
+
+
+def _deep_pairs(prefs: DataFrame, ranked: DataFrame, group: str) -> DataFrame:
+    """Pair preference rows with positions 1 .. reach of their group by an equi-join."""
+    wanted = prefs.withColumn("_pos", F.explode(F.sequence(F.lit(1), F.col("_reach"))))
+    return wanted.join(ranked, [group, "_pos"], "inner")
