@@ -166,3 +166,19 @@ def test_campaign_checks_catch_broken_lists(spark):
     s.__dict__["actor_recommendations"] = spark.createDataFrame([(7, 2)], recs)
     got = {r.check: r.violations for r in s.violations().collect()}
     assert got == {"watched_recommended": 1, "overlapping_lists": 1}
+
+
+def test_no_rentals_gives_empty_results(spark):
+    import tempfile
+
+    from reelsight.plans.learned import LearnedRecommender
+
+    s = CampaignStages(make_tables(spark, [], [(1, "A1", "A")], [(1, 11)], [(11, "ANN", "LEE")]))
+    assert s.campaign.count() == 0 and s.category_recommendations.count() == 0
+    assert s.actor_recommendations.count() == 0
+    for kpi in kpis.KPIS.values():
+        kpi(s).collect()
+    assert kpis.average_rentals(s).first()[0] is None
+    assert kpis.catalog_coverage(s).first()[0] == 0
+    recs = LearnedRecommender(s, tempfile.mkdtemp(prefix="run-", dir="/tmp")).run()
+    assert recs.count() == 0
