@@ -17,10 +17,10 @@ from __future__ import annotations
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsight.functions.numeric import bround_double, percent_half_up, ratio_half_up
+from reelsight.functions.numeric import bround_double, percent_half_up
 from reelsight.functions.text import render, title_case
 from reelsight.operators.peers import higher_count_share, share_above
 from reelsight.operators.ranking import affinity, dense_top_k
@@ -29,6 +29,7 @@ from reelsight.sources.tables import Tables
 
 DEFAULT_BRAND = "DVD Rental Co"
 
+# Wording of the three campaign messages; {name} marks a field.
 FIRST_CATEGORY_TEMPLATE = (
     "You've watched {rental_count} {category_name} films, that's {average_comparison} "
     "more than the {brand} average and puts you in the top {percentile}% of "
@@ -238,8 +239,7 @@ class CampaignStages:
 
     @cached_property
     def film_counts(self) -> DataFrame:
-        from pyspark.sql import Window
-
+        # A film has one or two categories: the window partitions are tiny.
         per_cat = (self.complete_joint_dataset.groupBy("film_id", "title", "category_name")
                    .agg(F.count(F.lit(1)).alias("_c")))
         df = per_cat.select("film_id", "title", "category_name",
