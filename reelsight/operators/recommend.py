@@ -16,6 +16,12 @@ of positions the group has, so a customer who has seen almost everything
 costs at most the group's size. The pairing is an equi-join on
 (group, position), so a busy customer's rows spread over many join keys
 instead of landing in one task.
+
+Positions come from a range-partitioned sort (``dense_positions``), not from
+one window per group. Every customer of a group probes its first positions,
+which makes those join keys hot; for a fixed-size group dimension the first
+SHALLOW positions of every group are broadcast instead, so only customers
+reaching deeper take the position join.
 """
 
 from __future__ import annotations
