@@ -32,9 +32,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsight.operators.ranking import dense_positions, dense_top_k
+from reelsight.session import checkpoint_root
 
-# Positions every customer of a fixed-size group dimension may take from a broadcast slice.
+# Positions a customer of a hot group may take from a broadcast slice.
 SHALLOW = 64
+# At most this many groups count as hot (each holds >= 1/HOT_GROUPS of all preference rows).
+HOT_GROUPS = 1000
 
 
 def rank_items(items: DataFrame, group: str, popularity: str, title: str,
@@ -68,19 +71,29 @@ def recommend_unseen(preferences: DataFrame, items: DataFrame, exclusions: DataF
     prefs = (preferences.join(F.broadcast(depth) if few_groups else depth, group, "inner")
              .withColumn("_reach", F.least(F.lit(n) + F.col(budget), F.col("_depth")).cast("int"))
              .drop("_depth", budget))
+    # The preference rows are read several times below; compute them once.
+    checkpoint_root(prefs.sparkSession)
+    prefs = prefs.checkpoint(eager=True)
+    # Every customer of a group probes its first positions, so for groups with
+    # many customers those join keys are hot. Such customers whose reach fits
+    # SHALLOW positions take them from a broadcast slice; everyone else uses
+    # the (group, position) join, whose keys are then no longer hot.
     if few_groups:
-        # Every customer of a group probes its first positions, so those join
-        # keys are hot. Customers whose reach fits SHALLOW positions take them
-        # from a broadcast slice of at most (groups x SHALLOW) positions; only
-        # the few customers reaching deeper use the (group, position) join.
-        top = ranked.where(F.col("_pos") <= F.lit(SHALLOW))
-        light = (prefs.where(F.col("_reach") <= F.lit(SHALLOW))
-                 .join(F.broadcast(top), group, "inner")
-                 .where(F.col("_pos") <= F.col("_reach")))
-        heavy = _deep_pairs(prefs.where(F.col("_reach") > F.lit(SHALLOW)), ranked, group)
-        pairs = light.unionByName(heavy).drop("_pos", "_reach")
+        hot = depth.select(group)  # a fixed-size dimension: every group qualifies
     else:
-        pairs = _deep_pairs(prefs, ranked, group).drop("_pos", "_reach")
+        # A group is hot with at least 1/HOT_GROUPS of all preference rows,
+        # so at most HOT_GROUPS groups are, whatever the data.
+        fans = prefs.groupBy(group).agg(F.count(F.lit(1)).alias("_fans"))
+        total = prefs.agg(F.count(F.lit(1))).scalar()
+        hot = fans.where(F.col("_fans") * F.lit(HOT_GROUPS) >= total).select(group)
+    top = ranked.where(F.col("_pos") <= F.lit(SHALLOW)).join(F.broadcast(hot), group, "left_semi")
+    flagged = prefs.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), group, "left")
+    is_light = F.col("_hot").isNotNull() & (F.col("_reach") <= F.lit(SHALLOW))
+    light = (flagged.where(is_light).drop("_hot")
+             .join(F.broadcast(top), group, "inner")
+             .where(F.col("_pos") <= F.col("_reach")))
+    heavy = _deep_pairs(flagged.where(~is_light).drop("_hot"), ranked, group)
+    pairs = light.unionByName(heavy).drop("_pos", "_reach")
     fresh = pairs.join(
         exclusions.select(F.col(customer), F.col(item)),
         [customer, item], "left_anti",
