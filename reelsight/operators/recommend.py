@@ -20,8 +20,10 @@ instead of landing in one task.
 Positions come from a range-partitioned sort (``dense_positions``), not from
 one window per group. Every customer of a group probes its first positions,
 which makes those join keys hot; for a fixed-size group dimension the first
-SHALLOW positions of every group are broadcast instead, so only customers
-reaching deeper take the position join.
+SHALLOW positions of every group are broadcast instead, and for a growing
+dimension (cast members) those of the hot groups, each holding at least
+1/HOT_GROUPS of all preference rows. Only customers reaching deeper, or of
+groups too small to be hot, take the position join.
 """
 
 from __future__ import annotations
@@ -62,9 +64,9 @@ def recommend_unseen(preferences: DataFrame, items: DataFrame, exclusions: DataF
     Returns preference columns (minus budget) joined with item columns,
     plus ``rank_name``. ``few_groups`` says the groups come from a dimension
     of fixed size (film categories): per-group tables and the first SHALLOW
-    positions of every group are then broadcast. Otherwise the join strategy
-    is left to the adaptive planner, whose skew handling splits the
-    partitions of popular groups.
+    positions of every group are then broadcast. Otherwise only hot groups
+    (at least 1/HOT_GROUPS of all preference rows, so at most HOT_GROUPS of
+    them) get the broadcast slice.
     """
     ranked = rank_items(items, group, popularity, title, few_groups=few_groups)
     depth = ranked.groupBy(group).agg(F.max("_pos").alias("_depth"))
