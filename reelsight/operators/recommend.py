@@ -40,6 +40,8 @@ from reelsight.session import checkpoint_root
 SHALLOW = 64
 # At most this many groups count as hot (each holds >= 1/HOT_GROUPS of all preference rows).
 HOT_GROUPS = 1000
+# Below this many preference rows no join key can be hot enough to matter.
+HOT_MIN_ROWS = 1_000_000
 
 
 def rank_items(items: DataFrame, group: str, popularity: str, title: str,
@@ -82,6 +84,9 @@ def recommend_unseen(preferences: DataFrame, items: DataFrame, exclusions: DataF
     # the (group, position) join, whose keys are then no longer hot.
     if few_groups:
         hot = depth.select(group)  # a fixed-size dimension: every group qualifies
+    elif prefs.count() < HOT_MIN_ROWS:
+        # Too few preference rows for any join key to be hot.
+        hot = depth.select(group).limit(0)
     else:
         # A group is hot with at least 1/HOT_GROUPS of all preference rows,
         # so at most HOT_GROUPS groups are, whatever the data.

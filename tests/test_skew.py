@@ -55,3 +55,13 @@ def test_skewed_customer_matches_sql(spark, skewed_dir, name):
     df = getattr(module, name)(spark, skewed_dir)
     ok, msg = compare(df, duck(skewed_dir), reference_sql(name))
     assert ok, msg
+
+
+def test_hot_actor_path_matches_sql(spark, skewed_dir, monkeypatch):
+    from reelsight.operators import recommend
+
+    # Treat every data size as large enough for hot groups to be split off.
+    monkeypatch.setattr(recommend, "HOT_MIN_ROWS", 0)
+    df = campaign_queries.actor_recommendations(spark, skewed_dir)
+    ok, msg = compare(df, duck(skewed_dir), reference_sql("actor_recommendations"))
+    assert ok, msg
