@@ -54,12 +54,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def runs(data: np.ndarray, keep: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Maximal runs of kept bytes that do not cross a bound, and where each document's runs begin."""
-    before = np.zeros(len(keep), dtype=bool)
-    before[1:] = keep[:-1]
-    before[bounds[:-1][bounds[:-1] < len(keep)]] = False
-    first = np.flatnonzero(keep & ~before)
-    dropped = np.cumsum(~keep)
-    offsets = np.append(first - dropped[first], len(keep) - (dropped[-1] if len(keep) else 0)).astype(np.int64)
+    starts = np.zeros(len(keep) + 1, dtype=bool)
+    starts[bounds] = True
+    after = np.append(keep[1:], False)
+    ends = np.flatnonzero(keep & (starts[1:] | ~after)) + 1
+    starts[1:-1] |= ~keep[:-1]
+    first = np.flatnonzero(keep & starts[:-1])
+    offsets = np.append(0, np.cumsum(ends - first)).astype(np.int64)
     found = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data[keep]))
     return found, np.searchsorted(first, bounds)
 
