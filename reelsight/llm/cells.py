@@ -20,7 +20,7 @@ from reelsight.llm.storage import stored
 CELL_ROWS = 2048
 
 #: Rows for one group of cells, about.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 20_000
 
 
 def compare_in_cells(rows: DataFrame, expected: int, compare: Callable[[pa.Table, np.ndarray], pa.Table],

@@ -34,6 +34,9 @@ SCALE = 1.6
 #: Rows of a cell whose cosines are held at once.
 _ROWS = 512
 
+#: Vectors placed in the lattice at once.
+_AT_ONCE = 4096
+
 
 def nearest_even(x: np.ndarray) -> np.ndarray:
     """The nearest whole-number points with an even sum."""
@@ -139,17 +142,28 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         for batch in batches:
             lengths = np.array([len(v.as_py()) for v in batch.column("vector")])
             for length in np.unique(lengths):
-                part = batch.take(pa.array(np.flatnonzero(lengths == length)))
-                home, visited = lattice_cells(_units(part.column("vector").to_pylist(), kind))
-                every = np.concatenate([home, visited.reshape(len(home), -1)], axis=1)
-                row = np.repeat(np.arange(len(every)), every.shape[1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(every.ravel()), *(part.column(c).take(pa.array(row)) for c in ("_node", "vector", "copies"))],
-                    names=["cell", "node", "vector", "copies"])
+                same = np.flatnonzero(lengths == length)
+                for start in range(0, len(same), _AT_ONCE):
+                    part = batch.take(pa.array(same[start:start + _AT_ONCE]))
+                    home, visited = lattice_cells(_units(part.column("vector").to_pylist(), kind))
+                    every = np.concatenate([home, visited.reshape(len(home), -1)], axis=1)
+                    row = pa.array(np.repeat(np.arange(len(every)), every.shape[1]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(every.ravel()), *(part.column(c).take(row) for c in ("_node", "vector", "copies"))],
+                        names=["cell", "node", "vector", "copies"])
 
     def compare(table: pa.Table, bounds: np.ndarray) -> pa.Table:
         node, copies, side = (table[c].to_numpy() for c in ("node", "copies", "side"))
-        vectors_ = table["vector"].combine_chunks()
+        lattice = table["lattice_cell"].to_numpy()
+        vectors_ = table["vector"].to_pylist()
+        lengths = np.array(list(map(len, vectors_)))
+        places = [np.zeros((len(node), TABLES), dtype=np.int64), np.zeros((len(node), TABLES, VISITS), dtype=np.int64)]
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            for start in range(0, len(at), _AT_ONCE):
+                part = at[start:start + _AT_ONCE]
+                for all_, own in zip(places, lattice_cells(_units([vectors_[k] for k in part], kind))):
+                    all_[part] = own
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for low, high in zip(bounds[:-1], bounds[1:]):
             if high - low < 2:
@@ -157,16 +171,17 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
             # The same vector may both live in a cell and visit it.
             _, own = np.unique(node[low:high], return_index=True)
             own += low
-            unit = _units(vectors_.take(pa.array(own)).to_pylist(), kind)
-            home, visited = lattice_cells(unit)
-            cell = table["lattice_cell"][int(low)].as_py()
+            if len(own) < 2:
+                continue
+            unit = _units([vectors_[k] for k in own], kind)
+            home, visited = places[0][own], places[1][own]
             links = np.zeros(len(own), dtype=np.int64)
             for start in range(0, len(own), _ROWS):
                 i, j = np.nonzero(unit[start:start + _ROWS] @ unit.T >= min_cosine)
                 i += start
                 new = (i < j) & ((side[own[i]] != side[own[j]]) | (side[own[i]] == 0))
                 i, j = i[new], j[new]
-                once = _meeting_cell(home, visited, i, j) == cell
+                once = _meeting_cell(home, visited, i, j) == lattice[low]
                 links += np.bincount(i[once], weights=copies[own[j[once]]], minlength=len(own)).astype(np.int64)
                 links += np.bincount(j[once], weights=copies[own[i[once]]], minlength=len(own)).astype(np.int64)
             if links.any():

@@ -28,7 +28,7 @@ PART = 24
 UNKNOWN = "und"
 
 #: Text whose distinct words are looked at together: more text repeats more of its words.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 12 << 20
 
 
 @dataclass

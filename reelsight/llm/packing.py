@@ -34,9 +34,6 @@ END = 0
 #: Groups that the pieces of one length are numbered in, so that a common length is no bottleneck.
 RANK_GROUPS = 64
 
-#: Text whose distinct words are encoded together: more text repeats more of its words.
-SLICE_BYTES = 32 << 20
-
 Contents = tuple[tuple[int, int], ...]
 
 
@@ -52,7 +49,7 @@ class WordTokenizer:
     _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
     #: Encodings remembered at most.
-    _REMEMBERED = 500_000
+    _REMEMBERED = 200_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -112,7 +109,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_tokenizer(tokenizer)
         end = np.array([END], dtype="<u4").tobytes()
-        for batch in slices(batches, most=SLICE_BYTES):
+        for batch in slices(batches):
             row, piece, start, length, crc = [], [], [], [], []
             for i, ids in enumerate(coder.encode(batch.column("text"))):
                 own = ids.astype("<u4").tobytes() + end

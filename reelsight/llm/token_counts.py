@@ -20,7 +20,7 @@ from reelsight.llm.words import slices, split_words, sums
 WORD_START = "▁"
 
 #: Text whose distinct words are looked at together: more text repeats more of its words.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 12 << 20
 
 #: The cost of a way to cut a word holds its number of tokens in the lowest bits. So
 #: the cheapest way is the likeliest, and of equally likely ones the one with fewer tokens.

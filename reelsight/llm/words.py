@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once. A document longer than this is a slice of its own, never cut.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: Words are runs of bytes outside space, tab, line feed, vertical tab, form feed and return.
 _BLANK = np.zeros(256, dtype=bool)
