@@ -21,6 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder with one Parquet file per table")
     run.add_argument("--out", help="where to write the result; shown on screen when omitted")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    run.add_argument("--brand", help="the brand that campaign_build names in its messages")
     args = parser.parse_args(argv)
 
     catalog = jobs()
@@ -32,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in catalog:
         print(f"unknown job {args.job}; see 'python -m reelsight list'", file=sys.stderr)
         return 2
+    if args.brand and args.job != "campaign_build":
+        parser.error("--brand belongs to campaign_build")
 
     from pyspark.sql import SparkSession
 
@@ -40,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    result = catalog[args.job](spark, args.data)
+    result = catalog[args.job](spark, args.data, **({"brand": args.brand} if args.brand else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsight.plans.campaign import CampaignStages, StageStore
+from reelsight.plans.campaign import CampaignStages, DEFAULT_BRAND, StageStore
 from reelsight.session import detach, job_dir
 from reelsight.sources.tables import Tables
 
@@ -123,13 +123,13 @@ def wide_actor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stages(spark, data_dir).wide_actor_recommendations
 
 
-def run_campaign(tables: Tables, out_dir: str) -> CampaignStages:
+def run_campaign(tables: Tables, out_dir: str, brand: str = DEFAULT_BRAND) -> CampaignStages:
     """Build and write every stage under ``out_dir``, then check the campaign laws.
 
     Raises ``AssertionError`` when a recommended film was already rented or a
     film is in both the category and the actor list of one customer.
     """
-    stages = CampaignStages(tables, store=StageStore(out_dir))
+    stages = CampaignStages(tables, store=StageStore(out_dir), brand=brand)
     stages.build_all()
     broken = [(r["check"], r["violations"]) for r in stages.violations().collect()
               if r["violations"]]
@@ -138,14 +138,14 @@ def run_campaign(tables: Tables, out_dir: str) -> CampaignStages:
     return stages
 
 
-def campaign_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personalised campaign table, written with all its stages."""
+def campaign_build(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND) -> DataFrame:
+    """The personalised campaign table, written with all its stages; its messages name the brand."""
     out = job_dir(spark, "campaign", data_dir)
-    return detach(run_campaign(Tables(spark, data_dir), out).campaign)
+    return detach(run_campaign(Tables(spark, data_dir), out, brand).campaign)
 
 
 def final_data_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign table as one lazily planned query, without writing its stages."""
+    """The campaign table without written stages; rankings are checkpointed on the way."""
     return _stages(spark, data_dir).campaign
 
 

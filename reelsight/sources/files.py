@@ -43,11 +43,21 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 def json_source(spark: SparkSession, path: str, schema: T.StructType,
                 array_file: bool = False) -> DataFrame:
-    """Read JSON with a declared schema: one object per line, or one array per file."""
-    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    """Read JSON with a declared schema: one object per line, or one array per file.
+
+    A declared local timestamp may carry a zone in the file, such as a final Z; it is then
+    given in UTC. One without a zone is taken as it stands.
+    """
+    local = [f.name for f in schema.fields if f.dataType == T.TimestampNTZType()]
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in local else f.dataType, f.nullable)
+                            for f in schema.fields])
+    reader = spark.read.schema(as_text).option("mode", "FAILFAST")
     if array_file:
         reader = reader.option("multiLine", True)
-    return reader.json(path)
+    zoned = lambda c: F.col(c).rlike(r"(Z|[+-]\d\d:?\d\d)$")
+    in_utc = lambda c: F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(c).cast("timestamp").cast("timestamp_ntz"))
+    return reader.json(path).withColumns(
+        {c: F.when(zoned(c), in_utc(c)).otherwise(F.col(c).cast("timestamp_ntz")) for c in local})
 
 
 def json_sink(df: DataFrame, path: str) -> None:

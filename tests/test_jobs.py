@@ -112,6 +112,16 @@ def test_csv_and_json_round_trip(spark):
     assert sorted(r.actor_id for r in got.collect()) == [5, 6]
 
 
+def test_json_array_with_zoned_timestamps(spark):
+    path = f"{_scratch()}/staff.json"
+    with open(path, "w") as fh:  # a made-up clerk
+        fh.write('[{"staff_id": 1, "active": true, "email": null, "last_update": "2020-01-02T03:04:05.000Z"},\n'
+                 ' {"staff_id": 2, "active": false, "last_update": "2020-01-02T03:04:05+02:00"}]')
+    got = files.json_source(spark, path, SCHEMAS["staff"], array_file=True).orderBy("staff_id").collect()
+    assert [(r.active, r.email, r.last_update.isoformat()) for r in got] == [
+        (True, None, "2020-01-02T03:04:05"), (False, None, "2020-01-02T01:04:05")]
+
+
 def test_sketches_within_bounds(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     est = approx.approx_campaign_reach(spark, d).first()[0]

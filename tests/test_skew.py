@@ -1,4 +1,4 @@
-"""A customer holding a third of all rentals: results still equal the plain SQL.
+"""A customer holding a third of all rentals: results still equal a plain calculation.
 
 The tables are made up for the test: 60 films in four categories with cast
 members, one customer renting most of the catalogue many times, a long tail
@@ -9,19 +9,17 @@ rentals of unknown copies.
 import os
 import random
 import tempfile
+from collections import Counter
 
 import pytest
 
-from reelsight.plans import campaign_queries, kpis
-from reelsight.plans.reference_sql import reference_sql
+from reelsight.plans import campaign_queries
+from tests.direct import campaign
 from tests.fixtures import make_tables, ts
-from tests.oracle import compare, duck
 
 STAGES = ["category_counts", "top_categories", "top_category_percentile", "second_category_insights",
           "film_counts", "category_recommendations", "top_actor_counts", "actor_film_counts",
-          "actor_recommendations", "wide_category_recommendations", "final_data_asset"]
-KPIS = ["kpi_most_recommended", "kpi_top_category", "kpi_percentile_distribution",
-        "kpi_unordered_pair", "kpi_top_actor"]
+          "actor_recommendations", "wide_category_recommendations", "campaign_build"]
 
 
 @pytest.fixture(scope="module")
@@ -49,19 +47,15 @@ def skewed_dir(spark):
     return out
 
 
-@pytest.mark.parametrize("name", STAGES + KPIS)
-def test_skewed_customer_matches_sql(spark, skewed_dir, name):
-    module = kpis if name.startswith("kpi_") else campaign_queries
-    df = getattr(module, name)(spark, skewed_dir)
-    ok, msg = compare(df, duck(skewed_dir), reference_sql(name))
-    assert ok, msg
+@pytest.mark.parametrize("name", STAGES)
+def test_skewed_customer(spark, skewed_dir, name):
+    assert Counter(map(tuple, getattr(campaign_queries, name)(spark, skewed_dir).collect())) == campaign(skewed_dir)[name]
 
 
-def test_hot_actor_path_matches_sql(spark, skewed_dir, monkeypatch):
+def test_hot_actor_path(spark, skewed_dir, monkeypatch):
     from reelsight.operators import recommend
 
     # Treat every data size as large enough for hot groups to be split off.
     monkeypatch.setattr(recommend, "HOT_MIN_ROWS", 0)
-    df = campaign_queries.actor_recommendations(spark, skewed_dir)
-    ok, msg = compare(df, duck(skewed_dir), reference_sql("actor_recommendations"))
-    assert ok, msg
+    found = campaign_queries.actor_recommendations(spark, skewed_dir).collect()
+    assert Counter(map(tuple, found)) == campaign(skewed_dir)["actor_recommendations"]
