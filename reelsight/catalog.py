@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsight.plans import (approx, building_blocks, campaign_queries, kpis, learned, profile,
+from reelsight.plans import (approx, building_blocks, campaign_queries, customers, kpis, learned, profile,
                              rental_state, reports)
 from reelsight.streaming import rentals
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [campaign_queries, kpis, profile, reports, rental_state, approx, learned, rentals,
+_MODULES = [campaign_queries, customers, kpis, profile, reports, rental_state, approx, learned, rentals,
             building_blocks]
 
 

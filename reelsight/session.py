@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             # survive a restart use its stable parent.
             root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
-        # No checkpoint folder named: use one under the warehouse folder, which
-        # a cluster keeps on shared storage, and register it for checkpoint().
+        if not re.fullmatch(r"local(\[[^,]*(,\s*\d+)?\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        # A local session has one machine: a folder beside its warehouse will do.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

@@ -1,6 +1,8 @@
 """Jobs that write tables: merge, streams, typed load, file round trips, sketches, ALS."""
 
 import os
+
+import pytest
 import tempfile
 from collections import Counter
 from decimal import Decimal
@@ -204,3 +206,14 @@ def test_taste_reaches_unpopular_films(spark):
     first = {r.customer_id: r.film_id for r in rows if r.reco_rank == 1}
     assert all(first[c] == 100 + c - 301 for c in range(301, 313))
     assert all(r.score is not None for r in rows) and len(rows) == 3 * 212
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    from types import SimpleNamespace
+
+    from reelsight.session import checkpoint_root
+
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda name, default=None: default), sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
