@@ -1,8 +1,8 @@
 """Affinity counting and dense top-k selection.
 
-``affinity`` turns an interaction bag into one row per (entity, facet) with a
-count and the latest interaction time. ``top_facets`` keeps the facets whose
-dense rank within the entity is at most k, ties included.
+``affinity`` turns weighted interactions into one row per (entity, facet) with their
+sum and the latest interaction time. ``dense_top_k`` keeps the facets whose dense
+rank within the entity is at most k, ties included.
 
 The rank is a window with a literal bound on it, which Spark plans as a
 ``WindowGroupLimit``: a partial limit runs on the map side before the
@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from reelsight.session import checkpoint_root
 
 
-def affinity(events: DataFrame, keys: Sequence[str], time_col: str,
+def affinity(events: DataFrame, keys: Sequence[str], weight: str, time_col: str,
              count_name: str = "rental_count", latest_name: str = "latest") -> DataFrame:
-    """Rows per key group and the greatest non-NULL time in it.
+    """The summed weight of each key group and the greatest non-NULL time in it.
 
     NULL key values form a group of their own, as in SQL ``GROUP BY``.
     """
     return events.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(count_name),
+        F.sum(weight).cast("long").alias(count_name),
         F.max(time_col).alias(latest_name),
     )
 

@@ -1,29 +1,18 @@
 """Recommend unseen popular items, exactly, without pairing everyone with everything.
 
-For each preference row (customer c, group g, slot r, budget s) the candidates
-are the items of group g that c has not seen, ranked densely within (c, r) by
-popularity descending then title ascending, keeping ranks up to n.
-
-Pairing every customer with every item of their groups grows with customers
-times catalogue. The items are instead dense-ranked once per group and each
-preference row only looks at positions 1 .. n + s, where s bounds the number
-of distinct items of g the customer may have to skip (their rental count in
-the group, or for cast members their count plus the items offered already).
-Skipping at most s items removes at most s dense positions, so the first n
-positions that survive the exclusion all lie within the first n + s: the
-result equals the unpruned one. Positions are further capped by the number
-of positions the group has, so a customer who has seen almost everything
-costs at most the group's size. The pairing is an equi-join on
-(group, position), so a busy customer's rows spread over many join keys
-instead of landing in one task.
-
-Positions come from a range-partitioned sort (``dense_positions``), not from
-one window per group. Every customer of a group probes its first positions,
-which makes those join keys hot; for a fixed-size group dimension the first
-SHALLOW positions of every group are broadcast instead, and for a growing
-dimension (cast members) those of the hot groups, each holding at least
-1/HOT_GROUPS of all preference rows. Only customers reaching deeper, or of
-groups too small to be hot, take the position join.
+For each preference row (customer c, group g, slot r) the candidates are the items
+of group g that c has not seen, ranked densely within (c, r) by popularity descending
+then title ascending, keeping ranks up to n.
+
+Pairing every customer with every item of their groups grows with customers times
+catalogue. The items are instead ranked once per group, by a distributed sort, and
+each preference row only looks at positions 1 .. n + s, where s bounds the distinct
+items of g that c may have to skip. Skipping s items removes at most s positions, so
+the first n that remain all lie within n + s: the result equals the unpruned one, and
+the pairs grow with the items customers have seen, not with the catalogue.
+
+Positions come in blocks, and the pairing is an equi-join on (group, block). Every
+customer of a group needs its first block, so that join splits large keys.
 """
 
 from __future__ import annotations
@@ -33,15 +22,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsight.operators.joins import spread_join
 from reelsight.operators.ranking import dense_positions, dense_top_k
-from reelsight.session import checkpoint_root
+from reelsight.session import detach
 
-# Positions a customer of a hot group may take from a broadcast slice.
-SHALLOW = 64
-# At most this many groups count as hot (each holds >= 1/HOT_GROUPS of all preference rows).
-HOT_GROUPS = 1000
-# Below this many preference rows no join key can be hot enough to matter.
-HOT_MIN_ROWS = 1_000_000
+# Positions in a block: most customers find their items in the first.
+BLOCK = 16
 
 
 def rank_items(items: DataFrame, group: str, popularity: str, title: str,
@@ -53,65 +39,38 @@ def rank_items(items: DataFrame, group: str, popularity: str, title: str,
     return items.join(positions, [group, popularity, title])
 
 
+def first_positions(wanted: DataFrame, ranked: DataFrame, group: str, customer: str) -> DataFrame:
+    """Each row of ``wanted`` with the items of its group at positions 1 .. ``_reach``.
+
+    ``ranked``: group, ``_pos`` and item columns.
+    """
+    block = lambda pos: F.floor((pos - 1) / BLOCK).cast("long")
+    blocks = wanted.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), block(F.col("_reach")))))
+    pairs = spread_join(blocks, ranked.withColumn("_block", block(F.col("_pos"))), [group, "_block"], customer)
+    return pairs.where(F.col("_pos") <= F.col("_reach")).drop("_block", "_pos", "_reach")
+
+
 def recommend_unseen(preferences: DataFrame, items: DataFrame, exclusions: DataFrame, *,
                      customer: str, group: str, budget: str, slot: Sequence[str],
                      item: str, popularity: str, title: str, n: int,
                      rank_name: str = "reco_rank", few_groups: bool = False) -> DataFrame:
     """Top-n unseen items per (customer, slot...), ties kept.
 
-    ``preferences``: customer, group, slot columns, budget (and any payload).
+    ``preferences``: customer, group, slot columns, any payload, and ``budget``, a bound
+    on the distinct items of the group that must not be offered to the customer.
     ``items``: group, item, title, popularity (and any payload).
     ``exclusions``: customer, item pairs that must not be offered; a NULL
     customer matches no exclusion.
     Returns preference columns (minus budget) joined with item columns,
     plus ``rank_name``. ``few_groups`` says the groups come from a dimension
-    of fixed size (film categories): per-group tables and the first SHALLOW
-    positions of every group are then broadcast. Otherwise only hot groups
-    (at least 1/HOT_GROUPS of all preference rows, so at most HOT_GROUPS of
-    them) get the broadcast slice.
+    of fixed size (film categories), whose per-group figures can be broadcast.
     """
-    ranked = rank_items(items, group, popularity, title, few_groups=few_groups)
-    depth = ranked.groupBy(group).agg(F.max("_pos").alias("_depth"))
-    prefs = (preferences.join(F.broadcast(depth) if few_groups else depth, group, "inner")
-             .withColumn("_reach", F.least(F.lit(n) + F.col(budget), F.col("_depth")).cast("int"))
-             .drop("_depth", budget))
-    # The preference rows are read several times below; compute them once.
-    checkpoint_root(prefs.sparkSession)
-    prefs = prefs.checkpoint(eager=True)
-    # Every customer of a group probes its first positions, so for groups with
-    # many customers those join keys are hot. Such customers whose reach fits
-    # SHALLOW positions take them from a broadcast slice; everyone else uses
-    # the (group, position) join, whose keys are then no longer hot.
-    if few_groups:
-        hot = depth.select(group)  # a fixed-size dimension: every group qualifies
-    elif prefs.count() < HOT_MIN_ROWS:
-        # Too few preference rows for any join key to be hot.
-        hot = depth.select(group).limit(0)
-    else:
-        # A group is hot with at least 1/HOT_GROUPS of all preference rows,
-        # so at most HOT_GROUPS groups are, whatever the data.
-        fans = prefs.groupBy(group).agg(F.count(F.lit(1)).alias("_fans"))
-        total = prefs.agg(F.count(F.lit(1))).scalar()
-        hot = fans.where(F.col("_fans") * F.lit(HOT_GROUPS) >= total).select(group)
-    top = ranked.where(F.col("_pos") <= F.lit(SHALLOW)).join(F.broadcast(hot), group, "left_semi")
-    flagged = prefs.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), group, "left")
-    is_light = F.col("_hot").isNotNull() & (F.col("_reach") <= F.lit(SHALLOW))
-    light = (flagged.where(is_light).drop("_hot")
-             .join(F.broadcast(top), group, "inner")
-             .where(F.col("_pos") <= F.col("_reach")))
-    heavy = _deep_pairs(flagged.where(~is_light).drop("_hot"), ranked, group)
-    pairs = light.unionByName(heavy).drop("_pos", "_reach")
-    fresh = pairs.join(
-        exclusions.select(F.col(customer), F.col(item)),
-        [customer, item], "left_anti",
-    )
+    # Both are read several times below; compute them once.
+    ranked = rank_items(detach(items), group, popularity, title, few_groups=few_groups)
+    wanted = detach(preferences.withColumn("_reach", (F.lit(n) + F.col(budget)).cast("long")).drop(budget))
+    pairs = first_positions(wanted, ranked, group, customer)
+    fresh = pairs.join(exclusions.select(customer, item), [customer, item], "left_anti")
     return dense_top_k(
         fresh, [customer, *slot],
         [F.col(popularity).desc(), F.col(title).asc()], n, rank_name,
     )
-
-
-def _deep_pairs(prefs: DataFrame, ranked: DataFrame, group: str) -> DataFrame:
-    """Pair preference rows with positions 1 .. reach of their group by an equi-join."""
-    wanted = prefs.withColumn("_pos", F.explode(F.sequence(F.lit(1), F.col("_reach"))))
-    return wanted.join(ranked, [group, "_pos"], "inner")

@@ -7,6 +7,10 @@ builds as a table and continues from the written copy, which both cuts the
 lineage (a lost executor recomputes from the table, not from the raw scans)
 and leaves the intermediate tables behind for inspection.
 
+Counts and latest dates of any kind follow from how often and when each customer
+rented each film. ``with_views_stored`` joins the rentals with the catalogue once,
+stores that reduction, and lets every later stage read it instead of the rentals.
+
 Semantics: counts are rental rows (a film in two categories counts in both),
 ties are kept at every rank, and a NULL customer id is a customer of its own
 until the final campaign join, which needs equal non-NULL ids.
@@ -25,6 +29,7 @@ from reelsight.functions.text import render, title_case
 from reelsight.operators.peers import higher_count_share, share_above
 from reelsight.operators.ranking import affinity, dense_top_k
 from reelsight.operators.recommend import recommend_unseen
+from reelsight.session import detach
 from reelsight.sources.tables import Tables
 
 DEFAULT_BRAND = "DVD Rental Co"
@@ -67,8 +72,8 @@ STAGE_DEPS: dict[str, list[str]] = {
     "second_category_insights": ["top_categories", "total_counts"],
     "category_recommendations": ["top_categories", "film_counts", "category_film_exclusions"],
     "top_actor_counts": ["actor_joint_dataset"],
-    "actor_film_counts": ["actor_joint_dataset"],
-    "actor_film_exclusions": ["complete_joint_dataset", "category_recommendations"],
+    "actor_film_counts": [],
+    "actor_film_exclusions": ["category_film_exclusions", "category_recommendations"],
     "actor_recommendations": ["top_actor_counts", "actor_film_counts", "actor_film_exclusions",
                               "category_recommendations"],
     "first_category_message": ["first_category_insights"],
@@ -119,6 +124,44 @@ def copy_cast(t: Tables) -> DataFrame:
     return copy_films(t).join(film_cast(t), "film_id")
 
 
+def film_views(t: Tables) -> DataFrame:
+    """How often and when last each customer rented each film, with the film's categories and cast.
+
+    Each category and cast link stays in its list as often as it is stored. Rentals meet the
+    catalogue on the copy id, and the lists, the same for all rows of a film, travel with them.
+    """
+    cats = t.category.select("category_id", F.col("name").alias("category_name"))
+    categories = (t.film_category.join(F.broadcast(cats), "category_id").groupBy("film_id")
+                  .agg(F.sort_array(F.collect_list("category_name")).alias("categories")))
+    cast = (film_cast(t).groupBy("film_id")
+            .agg(F.sort_array(F.collect_list(F.struct("actor_id", "first_name", "last_name"))).alias("cast")))
+    copies = copy_films(t).join(categories, "film_id", "left").join(cast, "film_id", "left")
+    return (t.rental.select("customer_id", "inventory_id", "rental_date").join(copies, "inventory_id")
+            .groupBy("customer_id", "film_id", "title", "categories", "cast")
+            .agg(F.count(F.lit(1)).alias("rentals"), F.max("rental_date").alias("latest")))
+
+
+def rented_films(t: Tables) -> DataFrame:
+    """(film_id, title, rental_id) of every rental row whose copy is known."""
+    return (t.rental.select("rental_id", "inventory_id").join(copy_films(t), "inventory_id")
+            .select("film_id", "title", "rental_id"))
+
+
+def count_rentals(rented: DataFrame) -> DataFrame:
+    """(film_id, title, rental_count) with each rental id of a film counted once."""
+    return rented.groupBy("film_id", "title").agg(F.count_distinct("rental_id").alias("rental_count"))
+
+
+def _with_watched(preferences: DataFrame, views: DataFrame, group: str) -> DataFrame:
+    """``preferences`` with ``_watched``, a bound on the films of the group that the customer rented.
+
+    The NULL customer gets 0: nothing is withheld from it.
+    """
+    watched = views.groupBy("customer_id", group).agg(F.count(F.lit(1)).alias("_watched"))
+    return (preferences.join(watched, ["customer_id", group], "left")
+            .withColumn("_watched", F.coalesce("_watched", F.lit(0))))
+
+
 class StageStore:
     """Writes each stage as a parquet table under ``root`` and reads it back.
 
@@ -152,14 +195,39 @@ class CampaignStages:
     def seed(self, **stages: DataFrame) -> "CampaignStages":
         """Use already computed stages (e.g. maintained incrementally) instead of building them."""
         for name, df in stages.items():
-            if name not in STAGE_DEPS:
+            if not isinstance(getattr(type(self), name, None), cached_property):
                 raise KeyError(f"unknown stage {name}")
             self.__dict__[name] = df
         return self
 
+    def with_views_stored(self) -> "CampaignStages":
+        """Reduce the rentals to one stored row per customer and film, which later stages read."""
+        return self.with_views(detach(film_views(self.t)))
+
+    def with_views(self, views: DataFrame) -> "CampaignStages":
+        """Read ``views``, rows of :func:`film_views`, instead of the rentals."""
+        own = ["customer_id", "film_id", "title", "rentals", "latest"]
+        return self.seed(
+            category_views=views.select(*own, F.explode("categories").alias("category_name")),
+            actor_views=views.select(*own, F.explode("cast").alias("_a")).select(*own, "_a.*"))
+
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         return self.store.save(name, df) if self.store is not None else df
 
+    # ---- what was watched: one or more rows per customer, film and category or cast member ----
+
+    @cached_property
+    def category_views(self) -> DataFrame:
+        return self.complete_joint_dataset.select(
+            "customer_id", "film_id", "title", F.lit(1).alias("rentals"), F.col("rental_date").alias("latest"),
+            "category_name")
+
+    @cached_property
+    def actor_views(self) -> DataFrame:
+        return self.actor_joint_dataset.select(
+            "customer_id", "film_id", "title", F.lit(1).alias("rentals"), F.col("rental_date").alias("latest"),
+            "actor_id", "first_name", "last_name")
+
     # ---- category insights -------------------------------------------------
 
     @cached_property
@@ -171,8 +239,8 @@ class CampaignStages:
 
     @cached_property
     def category_counts(self) -> DataFrame:
-        df = affinity(self.complete_joint_dataset, ["customer_id", "category_name"],
-                      "rental_date", latest_name="recent_rental_date")
+        df = affinity(self.category_views, ["customer_id", "category_name"], "rentals", "latest",
+                      latest_name="recent_rental_date")
         return self._stage("category_counts", df)
 
     @cached_property
@@ -240,29 +308,30 @@ class CampaignStages:
     @cached_property
     def film_counts(self) -> DataFrame:
         # A film has one or two categories: the window partitions are tiny.
-        per_cat = (self.complete_joint_dataset.groupBy("film_id", "title", "category_name")
-                   .agg(F.count(F.lit(1)).alias("_c")))
+        per_cat = (self.category_views.groupBy("film_id", "title", "category_name")
+                   .agg(F.sum("rentals").alias("_c")))
         df = per_cat.select("film_id", "title", "category_name",
                             F.sum("_c").over(Window.partitionBy("film_id")).alias("rental_count"))
         return self._stage("film_counts", df)
 
     @cached_property
     def category_film_exclusions(self) -> DataFrame:
-        df = self.complete_joint_dataset.select("customer_id", "film_id").distinct()
+        df = self.category_views.select("customer_id", "film_id").distinct()
         return self._stage("category_film_exclusions", df)
 
     @cached_property
     def category_recommendations(self) -> DataFrame:
-        prefs = self.top_categories.withColumnRenamed("rental_count", "_budget")
+        prefs = _with_watched(self.top_categories.drop("rental_count"), self.category_views, "category_name")
         recs = recommend_unseen(
             prefs, self.film_counts, self.category_film_exclusions,
-            customer="customer_id", group="category_name", budget="_budget",
+            customer="customer_id", group="category_name", budget="_watched",
             slot=["category_rank"], item="film_id", popularity="rental_count",
             title="title", n=self.n, few_groups=True,
         )
         df = recs.select("customer_id", "category_name", "category_rank", "film_id",
                          "title", "rental_count", "reco_rank")
-        return self._stage("category_recommendations", df)
+        # Several later stages read the few films offered to each customer.
+        return self._stage("category_recommendations", df if self.store else detach(df))
 
     # ---- actor insights and recommendations --------------------------------
 
@@ -278,9 +347,8 @@ class CampaignStages:
     def top_actor_counts(self) -> DataFrame:
         # The cast fan-out happens inside each task (rentals meet the cast on
         # the copy id) and is combined map-side before the shuffle.
-        per_actor = affinity(self.actor_joint_dataset,
-                             ["customer_id", "actor_id", "first_name", "last_name"],
-                             "rental_date", latest_name="_latest")
+        per_actor = affinity(self.actor_views, ["customer_id", "actor_id", "first_name", "last_name"],
+                             "rentals", "latest", latest_name="_latest")
         ranked = dense_top_k(
             per_actor, ["customer_id"],
             [F.col("rental_count").desc(), F.col("_latest").desc_nulls_first(),
@@ -290,20 +358,22 @@ class CampaignStages:
         df = ranked.select("customer_id", "actor_id", "first_name", "last_name", "rental_count")
         return self._stage("top_actor_counts", df)
 
+    @cached_property
+    def film_rentals(self) -> DataFrame:
+        """Distinct rentals of each film: repeated exports of a rental count once."""
+        return count_rentals(rented_films(self.t))
+
     @cached_property
     def actor_film_counts(self) -> DataFrame:
-        joint = self.actor_joint_dataset
-        # Distinct (film, rental) pairs are deduplicated map-side, undoing the cast fan-out.
-        popularity = joint.groupBy("film_id").agg(
-            F.count_distinct("rental_id").alias("rental_count"))
-        df = (joint.select("film_id", "actor_id", "title").distinct()
-              .join(popularity, "film_id")
+        # The cast of a film comes from the catalogue, so rentals are not repeated for each member.
+        df = (film_cast(self.t).select("film_id", "actor_id").distinct()
+              .join(self.film_rentals, "film_id")
               .select("film_id", "actor_id", "title", "rental_count"))
         return self._stage("actor_film_counts", df)
 
     @cached_property
     def actor_film_exclusions(self) -> DataFrame:
-        watched = self.complete_joint_dataset.select("customer_id", "film_id")
+        watched = self.category_film_exclusions
         offered = self.category_recommendations.select("customer_id", "film_id")
         df = watched.unionByName(offered).distinct()
         return self._stage("actor_film_exclusions", df)
@@ -312,9 +382,10 @@ class CampaignStages:
     def actor_recommendations(self) -> DataFrame:
         offered = (self.category_recommendations.groupBy("customer_id")
                    .agg(F.count(F.lit(1)).alias("_offered")))
-        prefs = (self.top_actor_counts.join(offered, "customer_id", "left")
-                 .withColumn("_budget", F.col("rental_count") + F.coalesce("_offered", F.lit(0)))
-                 .drop("_offered")
+        prefs = (_with_watched(self.top_actor_counts, self.actor_views, "actor_id")
+                 .join(offered, "customer_id", "left")
+                 .withColumn("_budget", F.col("_watched") + F.coalesce("_offered", F.lit(0)))
+                 .drop("_offered", "_watched")
                  .withColumn("_slot", F.lit(1)))
         items = self.actor_film_counts.withColumnRenamed("rental_count", "_popularity")
         recs = recommend_unseen(

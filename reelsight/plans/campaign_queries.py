@@ -18,6 +18,11 @@ def _stages(spark: SparkSession, data_dir: str) -> CampaignStages:
     return CampaignStages(Tables(spark, data_dir))
 
 
+def _shared(spark: SparkSession, data_dir: str) -> CampaignStages:
+    """Stages for queries that need the rentals in several places: they are read and reduced once."""
+    return _stages(spark, data_dir).with_views_stored()
+
+
 def complete_joint_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per rental and matching film category link."""
     return _stages(spark, data_dir).complete_joint_dataset
@@ -45,17 +50,17 @@ def average_category_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_category_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile of each customer's first category count among its renters."""
-    return _stages(spark, data_dir).top_category_percentile
+    return _shared(spark, data_dir).top_category_percentile
 
 
 def first_category_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """First category count against the category average, with percentile."""
-    return _stages(spark, data_dir).first_category_insights
+    return _shared(spark, data_dir).first_category_insights
 
 
 def second_category_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the customer's history taken by the second category."""
-    return _stages(spark, data_dir).second_category_insights
+    return _shared(spark, data_dir).second_category_insights
 
 
 def film_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +75,7 @@ def category_film_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three unseen popular films per top category of each customer."""
-    return _stages(spark, data_dir).category_recommendations
+    return _shared(spark, data_dir).category_recommendations
 
 
 def actor_joint_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,22 +95,22 @@ def actor_film_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_film_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films rented by or already offered to each customer."""
-    return _stages(spark, data_dir).actor_film_exclusions
+    return _shared(spark, data_dir).actor_film_exclusions
 
 
 def actor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three more films with the favourite actor, unseen and not yet offered."""
-    return _stages(spark, data_dir).actor_recommendations
+    return _shared(spark, data_dir).actor_recommendations
 
 
 def first_category_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-category insight sentence per customer."""
-    return _stages(spark, data_dir).first_category_message
+    return _shared(spark, data_dir).first_category_message
 
 
 def second_category_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second-category insight sentence per customer."""
-    return _stages(spark, data_dir).second_category_message
+    return _shared(spark, data_dir).second_category_message
 
 
 def top_actor_message(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +120,12 @@ def top_actor_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category recommendations pivoted into six title slots per customer."""
-    return _stages(spark, data_dir).wide_category_recommendations
+    return _shared(spark, data_dir).wide_category_recommendations
 
 
 def wide_actor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actor recommendations pivoted into three title slots per customer."""
-    return _stages(spark, data_dir).wide_actor_recommendations
+    return _shared(spark, data_dir).wide_actor_recommendations
 
 
 def run_campaign(tables: Tables, out_dir: str, brand: str = DEFAULT_BRAND) -> CampaignStages:
@@ -145,10 +150,10 @@ def campaign_build(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAN
 
 
 def final_data_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign table without written stages; rankings are checkpointed on the way."""
-    return _stages(spark, data_dir).campaign
+    """The campaign table without its stages; what customers watched and the rankings are checkpointed on the way."""
+    return _shared(spark, data_dir).campaign
 
 
 def campaign_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five campaign rows by customer and actor message."""
-    return _stages(spark, data_dir).preview(5)
+    return _shared(spark, data_dir).preview(5)

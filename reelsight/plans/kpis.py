@@ -163,42 +163,42 @@ def _stages(spark: SparkSession, data_dir: str) -> CampaignStages:
 
 def kpi_most_recommended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title in the most recommendation rows."""
-    return most_recommended(_stages(spark, data_dir))
+    return most_recommended(_stages(spark, data_dir).with_views_stored())
 
 
 def kpi_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers in the campaign."""
-    return campaign_reach(_stages(spark, data_dir))
+    return campaign_reach(_stages(spark, data_dir).with_views_stored())
 
 
 def kpi_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of the catalogue that any recommendation names."""
-    return catalog_coverage(_stages(spark, data_dir))
+    return catalog_coverage(_stages(spark, data_dir).with_views_stored())
 
 
 def kpi_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that is first for the most customers."""
-    return top_category(_stages(spark, data_dir))
+    return top_category(_stages(spark, data_dir).with_views_stored())
 
 
 def kpi_nth_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category ranked fourth by customers who have it first."""
-    return nth_category(_stages(spark, data_dir), 4)
+    return nth_category(_stages(spark, data_dir).with_views_stored(), 4)
 
 
 def kpi_average_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean first-category percentile, to two places."""
-    return average_percentile(_stages(spark, data_dir))
+    return average_percentile(_stages(spark, data_dir).with_views_stored())
 
 
 def kpi_percentile_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and cumulative share of the five lowest percentile values."""
-    return percentile_distribution(_stages(spark, data_dir))
+    return percentile_distribution(_stages(spark, data_dir).with_views_stored())
 
 
 def kpi_median_second_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median share of history taken by the second category."""
-    return median_second_share(_stages(spark, data_dir))
+    return median_second_share(_stages(spark, data_dir).with_views_stored())
 
 
 def kpi_actor_count_p80(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def kpi_average_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_ordered_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent (first, second) category pair."""
-    return ordered_pair(_stages(spark, data_dir))
+    return ordered_pair(_stages(spark, data_dir).with_views_stored())
 
 
 def kpi_top_actor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def kpi_average_actor_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_unordered_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent category pair seen in both orders."""
-    return unordered_pair(_stages(spark, data_dir))
+    return unordered_pair(_stages(spark, data_dir).with_views_stored())
 
 
 def campaign_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,12 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelsight.operators.joins import spread_join
 from reelsight.plans import campaign_queries
+from reelsight.plans.campaign import CampaignStages
+from reelsight.sources.tables import Tables
 from tests.direct import campaign
 from tests.fixtures import make_tables, ts
 
@@ -52,10 +56,26 @@ def test_skewed_customer(spark, skewed_dir, name):
     assert Counter(map(tuple, getattr(campaign_queries, name)(spark, skewed_dir).collect())) == campaign(skewed_dir)[name]
 
 
-def test_hot_actor_path(spark, skewed_dir, monkeypatch):
-    from reelsight.operators import recommend
+def test_rentals_are_read_at_most_twice(spark, skewed_dir):
+    tables = Tables(spark, skewed_dir)
+    read = spark.sparkContext.accumulator(0)
 
-    # Treat every data size as large enough for hot groups to be split off.
-    monkeypatch.setattr(recommend, "HOT_MIN_ROWS", 0)
-    found = campaign_queries.actor_recommendations(spark, skewed_dir).collect()
-    assert Counter(map(tuple, found)) == campaign(skewed_dir)["actor_recommendations"]
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    for stage in ["actor_recommendations", "campaign"]:
+        read.value = 0
+        rental = tables.rental.mapInPandas(counted, tables.rental.schema)
+        getattr(CampaignStages(tables.replace(rental=rental)).with_views_stored(), stage).collect()
+        assert 0 < read.value <= 2 * tables.rental.count()
+
+
+def test_spread_join_splits_a_key_that_most_rows_share(spark):
+    rows = spark.range(20000).select("id", F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("k"))
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (None, "d")], "k long, v string")
+    found = spread_join(rows, lookup, ["k"], "id")
+    assert sorted(map(tuple, found.select("id", "k", "v").collect())) == sorted(
+        map(tuple, rows.join(lookup, "k").select("id", "k", "v").collect()))
+    assert spread_join(rows.limit(0), lookup, ["k"], "id").isEmpty()
