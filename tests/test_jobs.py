@@ -47,6 +47,21 @@ def test_merge_order_free_and_idempotent(spark):
     assert expected[(1, ts(1), 10, None, ts(5), 1, ts(6))] == 1
 
 
+def test_small_merges_write_little(spark):
+    schema = SCHEMAS["rental"]
+    table = CurrentStateTable(spark, _scratch() + "/state", "rental_id", "last_update", schema)
+    # Made-up exports: many rentals at first, then a few newer ones at a time.
+    export = lambda ids, day: spark.createDataFrame([(i, ts(1), i * 7919 % 100003, i, None, 1, ts(day)) for i in ids], schema)
+    table.merge(export(range(20000), 1))
+    first = table.segments()[0]
+    for day in range(2, 8):
+        table.merge(export([day, 20000 + day], day))
+    assert table.segments()[0] == first and len(table.segments()) <= 4
+    assert sum(size for *_, size in table.segments()[1:]) < first[2] / 4
+    state = {r.rental_id: r.last_update for r in table.read().collect()}
+    assert len(state) == 20006 and state[5] == ts(5) and state[20005] == ts(5) and state[9] == ts(1)
+
+
 def _split_rentals(data_dir: str, parts: int) -> list:
     table = pq.read_table(table_path(data_dir, "rental"))
     # Newest exports first, so older exports of a rental arrive late.
@@ -63,19 +78,22 @@ def test_streams_resume_after_stop(spark, data_root):
         pq.write_table(c, f"{src}/rental-{i}.parquet")
     streams = RentalStreams(spark, Tables(spark, data_dir), src, root, files_per_batch=1)
     streams.run_current_state()
-    streams.run_category_counts(with_top=True)
+    streams.run_top_categories()
+    streams.run_film_popularity()
     streams.run_campaign_refresh()
     pq.write_table(chunks[2], f"{src}/rental-2.parquet")
     resumed = RentalStreams(spark, Tables(spark, data_dir), src, root, files_per_batch=1)
     state = resumed.run_current_state()
-    counts = resumed.run_category_counts(with_top=True)
-    top = resumed.top_table().read()
+    counts = resumed.run_category_counts()
+    top = resumed.run_top_categories()
+    popular = resumed.run_film_popularity()
     campaign = resumed.run_campaign_refresh()
     batch = CampaignStages(Tables(spark, data_dir))
     rental = Tables(spark, data_dir).rental
     assert _bag(state) == _bag(latest_per_key(rental, "rental_id", "last_update"))
     assert _bag(counts) == _bag(batch.category_counts)
     assert _bag(top) == _bag(batch.top_categories)
+    assert _bag(popular) == _bag(batch.film_counts)
     assert _bag(campaign) == _bag(batch.campaign)
 
 
