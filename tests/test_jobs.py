@@ -210,18 +210,20 @@ def test_merge_matches_null_keys(spark):
     assert _bag(table.read()) == Counter({(None, "A", 5, 1): 1, (7, "A", 1, 0): 1, (None, "B", 1, 1): 1})
 
 
-def test_taste_reaches_unpopular_films(spark):
+@pytest.mark.parametrize("base", [0, 2**40])
+def test_taste_reaches_unpopular_films(spark, base):
     """Made-up rentals: 40 popular films, and 12 niche films that one circle of customers shares."""
     from reelsight.plans.learned import fit, recommend
 
     crowd = [(c, 1 + (c * k) % 40, 1.0) for c in range(1, 201) for k in (1, 3, 7, 11, 13)]
     circle = [(c, 100 + f, 3.0) for c in range(301, 313) for f in range(12) if f != c - 301]
-    train = spark.createDataFrame(crowd + circle, "customer_id long, film_id long, strength float").distinct()
+    pairs = {(base + c, f, s) for c, f, s in crowd + circle}
+    train = spark.createDataFrame(pairs, "customer_id long, film_id long, strength float")
     # Film 999 was rented by nobody the model knows; 60 films nobody rates are more popular than the niche ones.
     films = train.groupBy("film_id").agg(F.count("*").alias("popularity")).union(
         spark.createDataFrame([(f, 50) for f in range(940, 1000)], "film_id long, popularity long"))
     rows = recommend(fit(train), train.select("customer_id", "film_id"), films).collect()
-    first = {r.customer_id: r.film_id for r in rows if r.reco_rank == 1}
+    first = {r.customer_id - base: r.film_id for r in rows if r.reco_rank == 1}
     assert all(first[c] == 100 + c - 301 for c in range(301, 313))
     assert all(r.score is not None for r in rows) and len(rows) == 3 * 212
 
