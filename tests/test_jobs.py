@@ -156,6 +156,12 @@ def test_sketches_within_bounds(spark, data_root):
     med = approx.approx_median_second_share(spark, d).first()[0]
     n = len(vals)
     assert sum(v < med for v in vals) <= 0.51 * n and sum(v > med for v in vals) <= 0.51 * n
+    reach = {r[0]: r[1] for r in approx.approx_category_reach(spark, d).collect()}
+    renters = Counter(r.category_name for r in s.category_counts.collect() if r.customer_id is not None)
+    assert reach.keys() == renters.keys() and all(abs(reach[k] - renters[k]) <= 0.05 * renters[k] for k in renters)
+    counts = [r.rental_count for r in s.top_actor_counts.collect()]
+    p80 = approx.approx_actor_count_p80(spark, d).first()[0]
+    assert sum(v < p80 for v in counts) <= 0.81 * len(counts) and sum(v > p80 for v in counts) <= 0.21 * len(counts)
     a = {(r[0], r[1]): r[4] for r in approx.approx_top_category_percentile(spark, d).collect()}
     x = {(r[0], r[1]): r[4] for r in s.top_category_percentile.collect()}
     assert a.keys() == x.keys() and all(abs(a[k] - x[k]) <= 2 and 1 <= a[k] <= 100 for k in x)
