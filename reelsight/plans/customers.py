@@ -1,4 +1,4 @@
-"""What customers owe, keep overdue, and whether they come back.
+"""What customers owe, keep overdue, take home together, and whether they come back.
 
 All jobs count each rental once, by its newest export, and each payment once.
 """
@@ -61,3 +61,22 @@ def customer_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("unpaid_rentals").alias("unpaid_rentals"), F.sum("refunds").alias("refunds"))
             .select("customer_id", "rentals", "charged", "paid",
                     (F.col("paid") - F.col("charged")).cast("decimal(15,2)").alias("balance"), "unpaid_rentals", "refunds"))
+
+
+def films_rented_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film, the three films that most often left a store with it: same customer, store and day."""
+    tables = Tables(spark, data_dir)
+    copies = (tables.inventory.join(tables.film.select("film_id"), "film_id").where("store_id IS NOT NULL")
+              .select("inventory_id", "store_id", "film_id"))
+    visit = ["customer_id", "store_id", "day"]
+    taken = (_rentals(tables, "customer_id", "inventory_id", "rental_date").join(copies, "inventory_id")
+             .select("customer_id", "store_id", F.to_date("rental_date").alias("day"), "film_id").dropna().distinct())
+    # Pairs grow with what one customer carries out of one store in a day, not with the table.
+    pairs = (taken.join(taken.withColumnRenamed("film_id", "other"), visit).where("film_id < other")
+             .groupBy("film_id", "other").agg(F.count(F.lit(1)).alias("visits")))
+    both = pairs.select(F.explode(F.array(F.struct("film_id", F.col("other").alias("companion_film_id")),
+                                          F.struct(F.col("other").alias("film_id"), F.col("film_id").alias("companion_film_id"))))
+                        .alias("p"), "visits").select("p.*", "visits")
+    best = Window.partitionBy("film_id").orderBy(F.desc("visits"), "companion_film_id")
+    return (both.withColumn("companion_rank", F.row_number().over(best)).where("companion_rank <= 3")
+            .select("film_id", "companion_rank", "companion_film_id", "visits"))
