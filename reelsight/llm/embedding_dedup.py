@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelsight.llm.cells import compare_in_cells, roots
 from reelsight.llm.components import connected_components
 from reelsight.llm.storage import stored
+from reelsight.operators.joins import spread_join
 
 MIN_COSINE = 0.9
 
@@ -197,10 +198,14 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     joined = nodes.select("_node", "copies", "first").join(links, "_node", "left").join(roots_, "_node", "left")
     joined = stored(joined.withColumn("root", F.coalesce("root", "_node")), "joined-nodes")
     smallest = joined.groupBy("root").agg(F.min("first").alias("_component"))
-    result = joined.join(smallest, "root").select("_node", "_component", (F.col("copies") - 1 + F.coalesce("_links", F.lit(0))).alias("_n"))
+    # One group, and one vector, may hold a large part of all rows.
+    result = stored(spread_join(joined, smallest, ["root"], "_node").select(
+        "_node", "_component", (F.col("copies") - 1 + F.coalesce("_links", F.lit(0))).alias("_n")), "grouped-nodes")
     names = [c for c in rows.columns if c not in ("_node", "_vector")]
     component = F.coalesce("_component", "vec_id")
-    return rows.select(*names, "_node").join(result, "_node", "left").select(
+    rows = rows.select(*names, "_node")
+    grouped = spread_join(rows.where("_node IS NOT NULL"), result, ["_node"], "vec_id")
+    return grouped.unionByName(rows.where("_node IS NULL"), allowMissingColumns=True).select(
         *names, F.coalesce("_n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"))
 

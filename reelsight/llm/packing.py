@@ -31,8 +31,8 @@ SEQUENCE_TOKENS = 2048
 #: Follows every document.
 END = 0
 
-#: Groups that the pieces of one length are numbered in, so that a common length is no bottleneck.
-RANK_GROUPS = 64
+#: Pieces of one length that are numbered together at most, about. A common length is numbered in parts.
+RANK_ROWS = 100_000
 
 Contents = tuple[tuple[int, int], ...]
 
@@ -230,9 +230,9 @@ def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     Every piece gets a place; pieces in a sequence follow one another from offset 0 without
     gaps. An empty table gives an empty result. Existing columns of these names are replaced.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset")
-                    .withColumn("_group", F.pmod(F.xxhash64(*[c for c in pieces.columns if c not in ("sequence_id", "offset")]),
-                                                 F.lit(RANK_GROUPS))), "pieces")
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    names = pieces.columns
+    pieces = pieces.withColumn("_group", F.pmod(F.xxhash64(*names), F.lit(1 + pieces.count() // RANK_ROWS)))
     groups = pieces.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
     counts = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
 
@@ -253,7 +253,6 @@ def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     within = F.row_number().over(Window.partitionBy("length", "_group").orderBy("_group"))
     ranked = (pieces.withColumn("_rank", within - 1).join(firsts, ["length", "_group"])
               .withColumn("_rank", F.col("_rank") + F.col("_first")))
-    names = [c for c in pieces.columns if c != "_group"]
     schema = pieces.select(*names, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

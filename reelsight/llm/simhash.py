@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from reelsight.llm.cells import compare_in_cells, roots
 from reelsight.llm.components import connected_components
 from reelsight.llm.storage import stored
+from reelsight.operators.joins import spread_join
 
 #: Words in a shingle, and bits in which linked fingerprints may differ.
 SHINGLE = 3
@@ -176,9 +177,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     found = connected_components(fingerprint_links(marks, max_bits))
     found = found.select(F.col("node").alias("fingerprint"), F.col("root"))
     # Only fingerprints with a link to another have a row in found.
-    rooted = marks.join(found, "fingerprint").withColumnRenamed("_first", "_id")
+    rooted = stored(marks.join(found, "fingerprint").withColumnRenamed("_first", "_id"), "rooted-fingerprints")
     smallest = rooted.groupBy("root").agg(F.min("_id").alias("_linked"))
-    linked = stored(rooted.join(smallest, "root").select("fingerprint", "_linked"), "linked-fingerprints")
+    # One group, and one fingerprint, may hold a large part of all rows.
+    linked = stored(spread_join(rooted, smallest, ["root"], "fingerprint").select("fingerprint", "_linked"), "linked-fingerprints")
     ids = marks.join(linked, "fingerprint", "left").select(
         "fingerprint", F.least("_first", "_linked").alias("component_id"))
-    return marked.join(ids, "fingerprint", "left").select(*marked.columns, "component_id")
+    return spread_join(marked, ids, ["fingerprint"], "doc_id").select(*marked.columns, "component_id")
