@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from reelsight.llm.storage import stored
 
-#: Text bytes in a block, about.
+#: Text bytes in a block at most, about.
 BLOCK_BYTES = 1 << 20
 
+#: Frames that the source which runs out first lasts at least. The others last longer in proportion.
+FIRST_FRAMES = 40
+
 #: Slots that the shares derived from sizes add up to, about.
 FRAME_SLOTS = 200
 
@@ -83,15 +86,20 @@ def mix(docs: DataFrame, shares: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
 
     shares has rows (source, share int): the blocks of a source in each frame. A source without
     a share, or with one below 1, has share 1; a null source is a source like any other. block numbers a
-    source's blocks, and all documents of a block share its slot. Every row is kept, null texts
-    too, and columns named block or slot are replaced.
+    source's blocks, and all documents of a block share its slot. Blocks hold about block_bytes, or
+    less if a source would run out within a few frames. Every row is kept, null texts too, and
+    columns named block or slot are replaced.
     """
     docs = docs.drop("block", "slot")
     given = shares.groupBy("source").agg(F.max("share").alias("_share"))
     sizes = docs.groupBy("source").agg(F.sum(_bytes()).alias("_bytes"))
     sources = (sizes.join(given, sizes.source.eqNullSafe(given.source), "left")
                .select(sizes.source, F.greatest(F.lit(1), F.coalesce("_share", F.lit(1))).cast("int").alias("share"), "_bytes")
-               .withColumn("frames", F.greatest(F.lit(1), F.round(F.col("_bytes") / F.col("share") / block_bytes)).cast("long")))
+               .withColumn("_turn_bytes", F.col("_bytes") / F.col("share")))
+    # One row for each source, so a single window holds them.
+    first = F.min("_turn_bytes").over(Window.partitionBy())
+    size = F.greatest(F.lit(1), F.least(F.lit(block_bytes), first / FIRST_FRAMES))
+    sources = sources.withColumn("frames", F.greatest(F.lit(1), F.round(F.col("_turn_bytes") / size)).cast("long"))
     sources = stored(sources, "sources")
     ends = sources.agg(F.array_sort(F.collect_set("frames")).alias("_ends"))
     schedule = stored(_schedule(sources), "schedule")
@@ -115,5 +123,5 @@ def in_mixed_order(mixed: DataFrame, file_bytes: int = 128 << 20) -> DataFrame:
     """
     last, size = mixed.agg(F.max("slot"), F.sum(_bytes())).first()
     files = max(1, -(-(size or 0) // file_bytes))
-    part = F.expr(f"cast(slot * {files} div {(last or 0) + 1} AS int)")
+    part = F.expr(f"cast(slot div {-(-((last or 0) + 1) // files)} AS int)")
     return mixed.repartitionById(files, part).sortWithinPartitions("slot").drop("block", "slot")

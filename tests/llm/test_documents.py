@@ -212,6 +212,18 @@ def test_mix_stays_within_one_block_of_its_targets(spark, docs, empty):
     assert mixing.in_mixed_order(mixing.mix(empty, mixing.tempered_shares(empty))).count() == 0
 
 
+def test_small_sources_follow_their_targets_too(spark):
+    # 20 made-up sources, one of which holds a third of the bytes.
+    rows = [(i, "x" * 99, f"s{0 if i % 3 == 0 else 1 + i % 19}") for i in range(30_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    shares = {r.source: r.share for r in mixing.tempered_shares(table).collect()}
+    found = mixing.mix(table, mixing.tempered_shares(table)).toPandas()
+    until = found.groupby("source").slot.max().min()
+    served = found[found.slot <= until].source.value_counts(normalize=True)
+    for source, share in shares.items():
+        assert abs(served[source] - share / sum(shares.values())) < 0.015
+
+
 def plain_measures(text):
     words = [w for w in (text or "").encode().split()]
     lines = [s for s in (text or "").encode().split(b"\n") if s.split()]
