@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from operator import eq, ge, gt, le, lt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,9 +39,77 @@ ENDS = {
 #: Cells are padded to their column's widest one up to this width; a longer cell just takes its space.
 COLUMN = 40
 
+#: The screen that pages are read on, in CSS pixels, and its other media features.
+WIDTHS = {"width": 1280, "device-width": 1280, "height": 800, "device-height": 800}
+FEATURES = {"orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine",
+            "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference", "scripting": "enabled"}
+
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_RULE = re.compile(r"([^{}]*)\{([^{}]*)\}")
+_SHOWING = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)", re.I)
 _SIMPLE = re.compile(r"[.#]?[\w-]+")
+_CSS_SKIPPED = re.compile(r"""/\*.*?(?:\*/|\Z)|"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|<!--|-->""", re.S)
+_CSS_PART = re.compile(r"([^{};]*)([{};]|\Z)")
+_AT_RULE = re.compile(r"@([\w-]+)(.*)", re.S)
+_BRACKETS = re.compile(r"\(([^()]*)\)")
+_COMPARED = {"<": lt, "<=": le, ">": gt, ">=": ge, "=": eq}
+
+
+def _has_feature(feature: str) -> bool:
+    """Whether the screen has a media feature, such as min-width: 40em, 30em <= width, or hover."""
+    name, colon, value = (part.strip() for part in feature.partition(":"))
+    if name in FEATURES:
+        return FEATURES[name] == value if colon else FEATURES[name] != "no-preference"
+    if colon:
+        bound, dash, rest = name.partition("-")
+        sign = {"min": ">=", "max": "<="}.get(bound)
+        feature = f"{rest} {sign} {value}" if sign else f"{name} = {value}"
+    terms = re.split(r"(<=|>=|<|>|=)", feature)
+    sizes = []
+    for term in map(str.strip, terms[::2]):
+        length = re.fullmatch(r"(\d*\.?\d+)(px|r?em|)", term)
+        sizes.append(WIDTHS.get(term) if not length else float(length[1]) * (16 if length[2].endswith("em") else 1))
+    if len(sizes) == 1:
+        return bool(sizes[0])
+    return None not in sizes and all(_COMPARED[sign](a, b) for a, sign, b in zip(sizes, terms[1::2], sizes[1:]))
+
+
+def _holds(condition: str) -> bool:
+    """Whether a media condition without brackets holds; 1 and 0 stand for parts already decided."""
+    condition = condition.strip()
+    if condition.startswith("not "):
+        return not _holds(condition[4:])
+    for word, decide in ((" or ", any), (" and ", all)):
+        if word in condition:
+            return decide(map(_holds, condition.split(word)))
+    return condition.removeprefix("only ").strip() in ("1", "all", "screen") or _has_feature(condition)
+
+
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries applies to a normal screen."""
+    media = " ".join(media.lower().split())
+    while media != (media := _BRACKETS.sub(lambda m: f" {int(_holds(m[1]))} ", media)):
+        pass
+    return not media.strip() or any(_holds(" ".join(query.split())) for query in media.split(","))
+
+
+def style_rules(css: str) -> Iterator[tuple[str, str]]:
+    """(selectors, declaration) of the rules that apply to a normal screen, in their order."""
+    blocks = [(True, "")]
+    for text, mark in _CSS_PART.findall(_CSS_SKIPPED.sub(" ", css)):
+        applies, selectors = blocks[-1]
+        text = text.strip()
+        if mark != "{":
+            if applies and selectors and text:
+                yield selectors, text
+            if mark == "}" and len(blocks) > 1:
+                blocks.pop()
+        elif at := _AT_RULE.match(text):
+            name, condition = at[1].lower(), at[2].strip()
+            known = name == "layer" or name == "media" and on_screen(condition) or name == "supports" and not condition.startswith("not")
+            blocks.append((applies and known, selectors))
+        else:
+            # The selectors of a rule inside another one say only part of what it applies to.
+            blocks.append((applies and not selectors, text))
 
 
 @dataclass
@@ -99,7 +168,8 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.flow = _Flow()
         self.stack = [_Element("", True, "", self.flow)]
-        self.hidden: set[str] = set()
+        self.hidden: dict[str, set[str]] = {"display": set(), "visibility": set()}
+        self.css: list[str] = []
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
@@ -113,7 +183,7 @@ class PageText(HTMLParser):
     def _is_hidden(self, tag: str, attributes: dict[str, str | None]) -> bool:
         names = {tag, f"#{attributes.get('id')}", *(f".{c}" for c in (attributes.get("class") or "").split())}
         return (tag in UNSEEN or "hidden" in attributes or bool(_HIDING.search(attributes.get("style") or ""))
-                or (tag == "dialog" and "open" not in attributes) or bool(self.hidden) and not self.hidden.isdisjoint(names))
+                or (tag == "dialog" and "open" not in attributes) or any(not hidden.isdisjoint(names) for hidden in self.hidden.values()))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and tag not in ("html", "body", "option"):
@@ -123,6 +193,8 @@ class PageText(HTMLParser):
         if tag in ("td", "th") and self.stack[-1].rows is not None:
             self.handle_starttag("tr", [])
         above, attributes = self.stack[-1], dict(attrs)
+        if tag == "style":
+            self.css = [f"@media {attributes.get('media') or 'all'} {{"]
         seen = above.seen and not self._is_hidden(tag, attributes)
         own = _Element(tag, seen, above.indent, above.flow)
         if seen:
@@ -160,9 +232,7 @@ class PageText(HTMLParser):
     def handle_data(self, data: str) -> None:
         own = self.stack[-1]
         if own.tag == "style":
-            for names, rules in _RULE.findall(data):
-                if _HIDING.search(rules):
-                    self.hidden.update(n for n in map(str.strip, names.split(",")) if _SIMPLE.fullmatch(n))
+            self.css.append(data)
         elif own.seen and any(e.tag == "pre" for e in self.stack[-3:]):
             own.flow.whole_lines(data.strip("\n").split("\n") if data.strip() else [], own.indent)
         elif own.seen:
@@ -184,8 +254,21 @@ class PageText(HTMLParser):
         while found and len(self.stack) > found:
             self._close()
 
+    def _read_style(self) -> None:
+        """Note which names the style sheet hides. A later rule for the same name replaces an earlier one."""
+        for selectors, declaration in style_rules("".join(self.css)):
+            if found := _SHOWING.match(declaration):
+                names = {n for n in map(str.strip, selectors.split(",")) if _SIMPLE.fullmatch(n)}
+                hidden = self.hidden[found[1].lower()]
+                if _HIDING.match(declaration):
+                    hidden |= names
+                else:
+                    hidden -= names
+
     def _close(self) -> None:
         own = self.stack.pop()
+        if own.tag == "style" and not any(e.tag in ("noscript", "template") for e in self.stack):
+            self._read_style()
         if not own.seen:
             return
         if own.tag in ("td", "th"):

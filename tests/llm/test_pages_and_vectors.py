@@ -21,6 +21,20 @@ def test_hidden_text_is_left_out():
     assert page_text(page) == "89"
 
 
+def test_styles_for_other_media_hide_nothing():
+    for media in ("print", "(max-width: 600px)", "screen and (max-width:40em)", "not all", "(width < 500px)", "print, (orientation: portrait)"):
+        assert page_text(f"<style>@media {media}{{.a{{display:none}} .b{{color:red}}}}</style><p class=a>seen") == "seen", media
+        assert page_text(f"<style media='{media}'>.a{{display:none}}</style><p class=a>seen") == "seen", media
+    for media in ("screen", "(min-width: 600px)", "only screen and (min-width:40em)", "not print", "(500px <= width)", "print, (hover)",
+                  "not (max-width: 600px)", "(orientation: landscape) and (not (width < 500px))"):
+        assert page_text(f"<style>@media {media}{{.a{{display:none}}}}</style><p class=a>no<p>seen") == "seen", media
+
+
+def test_later_rules_replace_earlier_ones():
+    assert page_text("<style>.a{display:none} @media (min-width:9em){.a{display:block}}</style><p class=a>seen") == "seen"
+    assert page_text("<style>/* } */ .a{color:red;display:none} .a{visibility:visible}</style><p class=a>no<p>seen") == "seen"
+
+
 def test_broken_and_deep_pages():
     assert page_text("</p></table><td>a</td><b>b<li>c") == "a\nb\n- c"
     assert page_text("<div>" * 20_000 + "deep") == "deep"
