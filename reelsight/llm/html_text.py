@@ -39,6 +39,9 @@ ENDS = {
 #: Cells are padded to their column's widest one up to this width; a longer cell just takes its space.
 COLUMN = 40
 
+#: What may stand in the head. Anything else ends it.
+HEAD = {"title", "meta", "link", "base", "basefont", "bgsound", "style", "script", "noscript", "noframes", "template", "html", "head"}
+
 #: The screen that pages are read on, in CSS pixels, and its other media features.
 WIDTHS = {"width": 1280, "device-width": 1280, "height": 800, "device-height": 800}
 FEATURES = {"orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine",
@@ -186,6 +189,8 @@ class PageText(HTMLParser):
                 or (tag == "dialog" and "open" not in attributes) or any(not hidden.isdisjoint(names) for hidden in self.hidden.values()))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.stack[-1].tag == "head" and tag not in HEAD:
+            self._close()
         if tag in BLOCKS and tag not in ("html", "body", "option"):
             self._end({"p"}, {"table", "td", "th", "li", "button"})
         if tag in ENDS:
@@ -230,6 +235,8 @@ class PageText(HTMLParser):
             self._end({tag}, set() if tag == "table" else {"td", "th"})
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1].tag == "head" and data.strip():
+            self._close()
         own = self.stack[-1]
         if own.tag == "style":
             self.css.append(data)

@@ -35,6 +35,11 @@ def test_later_rules_replace_earlier_ones():
     assert page_text("<style>/* } */ .a{color:red;display:none} .a{visibility:visible}</style><p class=a>no<p>seen") == "seen"
 
 
+def test_the_end_of_the_head_may_be_left_out():
+    assert page_text("<html><head><title>t</title><p>text") == "text"
+    assert page_text("<head><meta charset=utf-8><style>.a{display:none}</style>\n text<i class=a>no</i><p>more") == "text\n\nmore"
+
+
 def test_broken_and_deep_pages():
     assert page_text("</p></table><td>a</td><b>b<li>c") == "a\nb\n- c"
     assert page_text("<div>" * 20_000 + "deep") == "deep"
