@@ -1,9 +1,8 @@
 """Near-duplicate embeddings by lattice hashing.
 
 A few random projections to eight dimensions place each unit vector near a point of the E8
-lattice, the densest packing there is in eight dimensions. Vectors that decode to the same
-point, or of which one's point is among the next nearest of the other, are compared by their
-exact cosine.
+lattice, the densest packing there is in eight dimensions. Vectors that share a point, be it the
+nearest or among the next nearest of either, are compared by their exact cosine.
 """
 
 from __future__ import annotations
@@ -121,6 +120,8 @@ def _meeting_cell(home: np.ndarray, visited: np.ndarray, i: np.ndarray, j: np.nd
         for v in range(visited.shape[2]):
             np.minimum(first, a, out=first, where=a == visited[j, t, v])
             np.minimum(first, b, out=first, where=b == visited[i, t, v])
+            for w in range(visited.shape[2]):
+                np.minimum(first, visited[i, t, v], out=first, where=visited[i, t, v] == visited[j, t, w])
     return first
 
 

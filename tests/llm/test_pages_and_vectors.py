@@ -3,7 +3,7 @@
 import numpy as np
 
 from reelsight.llm.components import connected_components
-from reelsight.llm.embedding_dedup import near_duplicates, nearest_e8, shortest_e8
+from reelsight.llm.embedding_dedup import lattice_cells, near_duplicates, nearest_e8, shortest_e8
 from reelsight.llm.html_text import extract_text, page_text
 
 
@@ -77,6 +77,19 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+def test_every_pair_that_shares_a_cell_is_linked(spark):
+    draw = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    a, b = unit(draw.normal(size=(600, 64))), draw.normal(size=(600, 64))
+    b = unit(b - (a * b).sum(axis=1, keepdims=True) * a)
+    both = np.concatenate([a, 0.901 * a + np.sqrt(1 - 0.901 ** 2) * b])
+    home, visited = lattice_cells(both)
+    cells = [set(row) for row in np.concatenate([home, visited.reshape(len(home), -1)], axis=1).tolist()]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(both)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_duplicates(table).collect()}
+    assert [found[i] for i in range(600)] == [int(bool(cells[i] & cells[i + 600])) for i in range(600)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 200), (203, 202), (202, 203)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
