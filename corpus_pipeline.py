@@ -35,13 +35,17 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which the sources follow their target weights."""
-    return mixing.in_mixed_order(mixing.mix(docs, mixing.tempered_shares(docs))).select(docs.columns)
+    """Put the documents in an order in which the sources follow their target weights.
+
+    A column place long is added: the order, for the packing.
+    """
+    mixed = mixing.mix(docs, mixing.tempered_shares(docs)).withColumn("place", F.col("slot"))
+    return mixing.in_mixed_order(mixed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences."""
-    return queries.pack_documents(docs)
+    """Place every document in training sequences, which follow the order of the mix."""
+    return queries.pack_documents(docs, "place")
 
 
 STAGES = [

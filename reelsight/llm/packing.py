@@ -7,6 +7,9 @@ length: the plan is global, and no task or driver ever sees more than counts.
 
 Lengths that provably go together in some best packing are fixed first (Martello and
 Toth's dominance reduction); what remains is packed best-fit, longest first.
+
+Documents may have a place in an order, such as a mix of sources. Pieces of one length are
+alike to the plan, so they are dealt out by place: the sequences follow the order, and are no more.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from reelsight.llm.storage import stored
 from reelsight.llm.words import slices, split_words
+from reelsight.operators.ranking import global_positions
 
 SEQUENCE_TOKENS = 2048
 
@@ -34,6 +38,9 @@ END = 0
 #: Pieces of one length that are numbered together at most, about. A common length is numbered in parts.
 RANK_ROWS = 100_000
 
+#: Stretches of an order that the plan is spread over, so that a sequence holds pieces from one stretch, about.
+STRETCHES = 16
+
 Contents = tuple[tuple[int, int], ...]
 
 
@@ -96,14 +103,16 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS, place: str | None = None) -> DataFrame:
     """Tokenize docs (doc_id, text) and cut those longer than a sequence.
 
     Returns doc_id and, for each piece, piece int, start long (its document's tokens before
     it), length long and ids_crc32 long, over the ids as little-endian 32-bit numbers. Each
-    document ends with END; a null or blank text is that token alone. Other columns are dropped.
+    document ends with END; a null or blank text is that token alone. A column named by place
+    is kept, other columns are dropped.
     """
-    schema = docs.select("doc_id", F.lit(0).alias("piece"),
+    kept = ["doc_id", *([place] if place else [])]
+    schema = docs.select(*kept, F.lit(0).alias("piece"),
                          *(F.lit(0).cast("long").alias(c) for c in ("start", "length", "ids_crc32"))).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,10 +130,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS)
                     length.append(len(part) // 4)
                     crc.append(zlib.crc32(part))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
+                [*(batch.column(c).take(pa.array(row, pa.int64())) for c in kept), pa.array(piece, pa.int32()),
                  *(pa.array(c, pa.int64()) for c in (start, length, crc))], names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select(*kept, "text").mapInArrow(run, schema)
 
 
 def _dominating(size: int, counts: dict[int, int], sizes: list[int], capacity: int) -> Contents | None:
@@ -224,21 +233,40 @@ def plan_bins(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[t
     return groups + [g for part in open_bins.values() for g in part]
 
 
-def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def _spread(groups: list[tuple[int, Contents]], stretches: int) -> Iterator[tuple[int, Contents]]:
+    """The bins of each group dealt evenly over so many stretches, one stretch after another."""
+    for stretch in range(stretches):
+        for k, (bins, contents) in enumerate(groups):
+            # Groups of few bins start at different stretches.
+            shift = 7 * k % stretches
+            part = (bins * (stretch + 1) + shift) // stretches - (bins * stretch + shift) // stretches
+            if part:
+                yield part, contents
+
+
+def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, place: str | None = None) -> DataFrame:
     """pieces (length between 1 and tokens) with sequence_id long and offset long added.
 
     Every piece gets a place; pieces in a sequence follow one another from offset 0 without
     gaps. An empty table gives an empty result. Existing columns of these names are replaced.
+
+    place names a column of whole numbers from 0, spread about evenly. Sequences are then numbered
+    by the mean place of their pieces, and the column is dropped.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     names = pieces.columns
-    pieces = pieces.withColumn("_group", F.pmod(F.xxhash64(*names), F.lit(1 + pieces.count() // RANK_ROWS)))
+    parts = 1 + pieces.count() // RANK_ROWS
+    if place:
+        last = pieces.agg(F.max(place)).first()[0] or 0
+        pieces = pieces.withColumn("_group", F.expr(f"`{place}` div {last // parts + 1}"))
+    else:
+        pieces = pieces.withColumn("_group", F.pmod(F.xxhash64(*names), F.lit(parts)))
     groups = pieces.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
     counts = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
 
     # For each length, ranges of ranks and the bins that they fill.
     taken, entries, first_bin = dict.fromkeys(counts, 0), [], 0
-    for bins, contents in plan_bins(counts, tokens):
+    for bins, contents in _spread(plan_bins(counts, tokens), STRETCHES if place else 1):
         offset = 0
         for length, each in contents:
             entries.append((length, taken[length], first_bin, each, offset))
@@ -250,12 +278,12 @@ def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
 
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     firsts = groups.select("length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    within = F.row_number().over(Window.partitionBy("length", "_group").orderBy("_group"))
+    within = F.row_number().over(Window.partitionBy("length", "_group").orderBy(place or "_group"))
     ranked = (pieces.withColumn("_rank", within - 1).join(firsts, ["length", "_group"])
               .withColumn("_rank", F.col("_rank") + F.col("_first")))
     schema = pieces.select(*names, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, rank = batch.column("length").to_numpy(), batch.column("_rank").to_numpy()
             entry = np.searchsorted(keys, (length << 48) + rank, side="right") - 1
@@ -264,4 +292,11 @@ def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
                 [*(batch.column(c) for c in names), pa.array(bin_ + (rank - first) // each),
                  pa.array(offset + (rank - first) % each * length)], names=schema.names)
 
-    return ranked.select(*names, "_rank").mapInArrow(place, schema)
+    packed = ranked.select(*names, "_rank").mapInArrow(seat, schema)
+    if not place:
+        return packed
+    packed = stored(packed, "packed")
+    means = packed.groupBy(F.col("sequence_id").alias("_bin")).agg(F.avg(place).alias("_mean"))
+    numbered = global_positions(means, [F.col("_mean"), F.col("_bin")], "_number")
+    return (packed.join(numbered, packed.sequence_id == numbered._bin)
+            .withColumn("sequence_id", F.col("_number").cast("long")).drop("_bin", "_mean", "_number", place))

@@ -52,8 +52,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_table(spark, data_dir, "documents"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    return packing.pack(packing.token_pieces(docs, _vocabulary(SEQUENCE_TOKENIZER)))
+def pack_documents(docs: DataFrame, place: str | None = None) -> DataFrame:
+    return packing.pack(packing.token_pieces(docs, _vocabulary(SEQUENCE_TOKENIZER), place=place), place=place)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

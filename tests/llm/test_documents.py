@@ -10,8 +10,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelsight.llm import language_id, mixing, packing, quality_classifier, quality_rules, resharding, simhash, token_counts
 from reelsight.llm.pieces import endings, read_pieces
+from reelsight.llm.storage import stored
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, source string, lang string, score string, slot string, sequence_id string"
@@ -224,6 +226,24 @@ def test_small_sources_follow_their_targets_too(spark):
         assert abs(served[source] - share / sum(shares.values())) < 0.015
 
 
+def test_sequences_follow_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANK_ROWS", 700)
+    draw = random.Random(3)
+    # Made-up texts, a tenth of them from a source that the mix serves first.
+    rows = [(i, "word " * (10 * draw.randint(5, 90)), "rare" if i % 10 == 0 else "common") for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = stored(corpus_pipeline.mix_sources(spark, table, ""), "mixed")
+    found = corpus_pipeline.pack_sequences(spark, mixed, "").join(table, "doc_id").toPandas()
+    plain = packing.pack(packing.token_pieces(table, f"{TOKENIZERS}/word_bpe_49k.json")).toPandas()
+    count = found.sequence_id.nunique()
+    assert count == plain.sequence_id.nunique() == found.sequence_id.max() + 1 and len(found) == len(plain)
+    for _, sequence in found.sort_values("offset").groupby("sequence_id"):
+        assert list(sequence.offset) == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 2048
+    # By the square root of the sizes, the rare source has a quarter of the mix until it runs out at 0.4.
+    early = found[found.sequence_id < 0.3 * count]
+    assert abs(early[early.source == "rare"].length.sum() / early.length.sum() - 0.25) < 0.03
+
+
 def plain_measures(text):
     words = [w for w in (text or "").encode().split()]
     lines = [s for s in (text or "").encode().split(b"\n") if s.split()]
