@@ -80,13 +80,13 @@ def _repeated(codes: np.ndarray, distinct: int, document: np.ndarray, bounds: np
     return sums(covered, bounds)
 
 
-def ledger(docs: DataFrame) -> DataFrame:
-    """docs without its text, with MEASURES (long) and failed_rules (long, one bit for each of RULES).
+def ledger(docs: DataFrame, keep_text: bool = False) -> DataFrame:
+    """docs with MEASURES (long) and failed_rules (long, one bit for each of RULES), and without its text unless asked for.
 
     Null and blank texts measure 0 and fail few_words. Every row is kept; columns of docs
     that carry a measure's name are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("text", "failed_rules", *MEASURES)]
+    kept = [c for c in docs.columns if c not in ("failed_rules", *MEASURES) and (keep_text or c != "text")]
     schema = docs.select(*kept, *(F.lit(0).cast("long").alias(m) for m in MEASURES)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,7 @@ def ledger(docs: DataFrame) -> DataFrame:
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return docs.select(*kept, "text").mapInArrow(run, schema).withColumn("failed_rules", failed.cast("long"))
+    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(run, schema).withColumn("failed_rules", failed.cast("long"))
 
 
 def mask(policy: str) -> int:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.llm import (embedding_dedup, html_text, language_id, mixing, packing, quality_classifier, quality_rules,
-                           resharding, simhash, token_counts)
+from reelsight.llm import (decontamination, embedding_dedup, html_text, language_id, mixing, packing,
+                           quality_classifier, quality_rules, resharding, simhash, token_counts)
 
 #: The score from which a text counts as good.
 GOOD = 0.7
@@ -64,13 +65,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learned from three quarters of the labelled ones."""
-    scored = score_quality(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality_classifier.score(docs, train_quality(docs, _table(spark, data_dir, "labels")))
     return scored.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return quality_classifier.score(docs, quality_classifier.train(docs, labels, _fold(4) != 2))
+def train_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    return quality_classifier.train(docs, labels, _fold(4) != 2)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +103,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(docs, _vocabulary(PIECE_MODEL), _fold(3) != 1)
     return language_id.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of test items, and in which items."""
+    found = decontamination.find_overlaps(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                          _table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["words"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
