@@ -4,29 +4,61 @@ Each stage takes (spark, docs, sf_dir) and returns the documents it keeps; the l
 where each piece of a document lies in the training sequences. Between stages the documents
 are written as Parquet and read again, so that a stage starts from files and not from the
 work of the stages before it.
+
+Every stage takes an empty table, null or repeated texts, and further columns of any name, which all but the
+last keep as they are. Texts reach Python in batches of bounded size, for which the stages set
+``spark.sql.execution.arrow.maxBytesPerBatch`` of the session.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.llm import mixing, quality_rules, queries, simhash
+from reelsight.llm import mixing, quality_classifier, quality_rules, queries, simhash
 from reelsight.llm.storage import stored
 
+#: Bytes of a batch on its way to Python. A longer text is a batch of its own.
+BATCH_BYTES = 4 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return run
+
+
+def _renamed(docs: DataFrame) -> DataFrame:
+    """docs with names that no operator adds, but for doc_id and text."""
+    return docs.select(*(F.col(c).alias(c if c in ("doc_id", "text") else f"_{i}") for i, c in enumerate(docs.columns)))
+
 
+@in_small_batches
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below the threshold."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return queries.score_quality(docs, labels).where(F.col("score") >= queries.GOOD).select(docs.columns)
+    """Drop documents that the quality classifier scores below the threshold. Without labels to learn from, all stay."""
+    weights = queries.train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not weights.any():
+        return docs
+    own = _renamed(docs)
+    return quality_classifier.score(own, weights).where(F.col("score") >= queries.GOOD).select(own.columns).toDF(*docs.columns)
 
 
+@in_small_batches
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the current policy."""
-    kept = quality_rules.ledger(docs.withColumn("_text", F.col("text"))).where(quality_rules.passes("v2"))
-    return kept.withColumnRenamed("_text", "text").select(docs.columns)
+    own = _renamed(docs)
+    return quality_rules.ledger(own, keep_text=True).where(quality_rules.passes("v2")).select(own.columns).toDF(*docs.columns)
 
 
+@in_small_batches
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     found = simhash.near_duplicates(docs.select("doc_id", "text"))
@@ -34,6 +66,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order in which the sources follow their target weights.
 
@@ -43,6 +76,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.in_mixed_order(mixed)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in training sequences, which follow the order of the mix."""
     return queries.pack_documents(docs, "place")
