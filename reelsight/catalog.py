@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsight.plans import (approx, building_blocks, campaign_queries, customers, followup, kpis, lapse, learned,
-                             profile, rental_state, reports)
+from reelsight.plans import (approx, building_blocks, campaign_queries, catalogue, customers, followup, kpis, lapse,
+                             learned, profile, rental_state, reports, stock, timing)
 from reelsight.streaming import rentals
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [campaign_queries, customers, kpis, profile, reports, rental_state, customers, followup, lapse,
-            approx, learned, rentals, building_blocks]
+_MODULES = [campaign_queries, customers, kpis, profile, reports, rental_state, followup, lapse, stock, timing,
+            catalogue, approx, learned, rentals, building_blocks]
 
 
 def jobs() -> dict[str, Job]:

@@ -12,13 +12,14 @@ from reelsight.operators.current_state import latest_per_key
 from reelsight.sources.tables import Tables
 
 
-def _rentals(tables: Tables, *columns: str) -> DataFrame:
+def current_rentals(tables: Tables, *columns: str) -> DataFrame:
+    """Columns of each rental's newest export."""
     return latest_per_key(tables.rental.select("rental_id", "last_update", *columns), "rental_id", "last_update")
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-rental month rent again in the months after it."""
-    rentals = _rentals(Tables(spark, data_dir), "customer_id", "rental_date").dropna(subset=["customer_id", "rental_date"])
+    rentals = current_rentals(Tables(spark, data_dir), "customer_id", "rental_date").dropna(subset=["customer_id", "rental_date"])
     months = rentals.groupBy("customer_id", F.trunc("rental_date", "month").alias("month")).agg(F.count(F.lit(1)))
     # At most one row for each month that a customer rented in.
     cohort = F.min("month").over(Window.partitionBy("customer_id"))
@@ -38,7 +39,7 @@ def overdue_rentals_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "inventory_id", "store_id", "rental_duration")
     due = F.expr("rental_date + make_dt_interval(rental_duration)")
     back = F.coalesce("return_date", F.lit(known_until).cast("timestamp_ntz"))
-    overdue = _rentals(tables, "inventory_id", "rental_date", "return_date").join(copies, "inventory_id").where(back > due)
+    overdue = current_rentals(tables, "inventory_id", "rental_date", "return_date").join(copies, "inventory_id").where(back > due)
     return overdue.groupBy("store_id", F.trunc(due, "month").alias("month")).agg(
         F.count_if(F.col("return_date").isNull()).alias("still_out"), F.count("return_date").alias("returned_late"))
 
@@ -50,7 +51,7 @@ def customer_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
                               "payment_id", "last_update")
     settled = payments.where("amount > 0").select("rental_id", F.lit(0).alias("unpaid")).distinct()
     rates = tables.inventory.join(tables.film.select("film_id", "rental_rate"), "film_id").select("inventory_id", "rental_rate")
-    rented = (_rentals(tables, "customer_id", "inventory_id").join(rates, "inventory_id", "left").join(settled, "rental_id", "left")
+    rented = (current_rentals(tables, "customer_id", "inventory_id").join(rates, "inventory_id", "left").join(settled, "rental_id", "left")
               .select("customer_id", F.lit(1).alias("rentals"), F.col("rental_rate").alias("charged"), F.lit(None).alias("paid"),
                       F.coalesce("unpaid", F.lit(1)).alias("unpaid_rentals"), F.lit(0).alias("refunds")))
     paid = payments.select("customer_id", F.lit(0).alias("rentals"), F.lit(None).alias("charged"), F.col("amount").alias("paid"),
@@ -69,7 +70,7 @@ def films_rented_together(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = (tables.inventory.join(tables.film.select("film_id"), "film_id").where("store_id IS NOT NULL")
               .select("inventory_id", "store_id", "film_id"))
     visit = ["customer_id", "store_id", "day"]
-    taken = (_rentals(tables, "customer_id", "inventory_id", "rental_date").join(copies, "inventory_id")
+    taken = (current_rentals(tables, "customer_id", "inventory_id", "rental_date").join(copies, "inventory_id")
              .select("customer_id", "store_id", F.to_date("rental_date").alias("day"), "film_id").dropna().distinct())
     # Pairs grow with what one customer carries out of one store in a day, not with the table.
     pairs = (taken.join(taken.withColumnRenamed("film_id", "other"), visit).where("film_id < other")

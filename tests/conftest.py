@@ -21,3 +21,12 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def folder(request, data_root) -> str:
+    """A folder of small tables, and one whose rows are odd where that is present."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} not present")
+    return path

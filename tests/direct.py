@@ -1,14 +1,34 @@
-"""The campaign worked out row by row in plain Python, for tables that fit in memory."""
+"""The campaign worked out row by row in plain Python, for tables that fit in memory, and helpers for such checks."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from functools import cache
 
 import pyarrow.parquet as pq
 
 
+@cache
+def rows(path: str) -> list[dict]:
+    return pq.read_table(path).to_pylist()
+
+
+def current(folder: str) -> list[dict]:
+    """The newest export of each rental."""
+    newest = {}
+    for r in rows(f"{folder}/rental.parquet"):
+        if r["rental_id"] not in newest or r["last_update"] > newest[r["rental_id"]]["last_update"]:
+            newest[r["rental_id"]] = r
+    return list(newest.values())
+
+
+def collected(df) -> Counter:
+    """The rows of a DataFrame as a bag."""
+    return Counter(map(tuple, df.collect()))
+
+
 def title_case(text):
     return re.sub(r"[^\W_]+", lambda run: run[0][0].upper() + run[0][1:], text.lower())
 
