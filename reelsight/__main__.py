@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from reelsight.catalog import jobs
@@ -21,7 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder with one Parquet file per table")
     run.add_argument("--out", help="where to write the result; shown on screen when omitted")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
-    run.add_argument("--brand", help="the brand that campaign_build names in its messages")
+    run.add_argument("--brand", help="the brand that a campaign names in its messages")
     args = parser.parse_args(argv)
 
     catalog = jobs()
@@ -33,8 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in catalog:
         print(f"unknown job {args.job}; see 'python -m reelsight list'", file=sys.stderr)
         return 2
-    if args.brand and args.job != "campaign_build":
-        parser.error("--brand belongs to campaign_build")
+    if args.brand and "brand" not in inspect.signature(catalog[args.job]).parameters:
+        parser.error(f"{args.job} writes no message that names a brand")
 
     from pyspark.sql import SparkSession
 

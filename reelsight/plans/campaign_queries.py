@@ -14,13 +14,13 @@ from reelsight.session import detach, job_dir
 from reelsight.sources.tables import Tables
 
 
-def _stages(spark: SparkSession, data_dir: str) -> CampaignStages:
-    return CampaignStages(Tables(spark, data_dir))
+def _stages(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND) -> CampaignStages:
+    return CampaignStages(Tables(spark, data_dir), brand=brand)
 
 
-def _shared(spark: SparkSession, data_dir: str) -> CampaignStages:
+def _shared(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND) -> CampaignStages:
     """Stages for queries that need the rentals in several places: they are read and reduced once."""
-    return _stages(spark, data_dir).with_views_stored()
+    return _stages(spark, data_dir, brand).with_views_stored()
 
 
 def complete_joint_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +103,9 @@ def actor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shared(spark, data_dir).actor_recommendations
 
 
-def first_category_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first-category insight sentence per customer."""
-    return _shared(spark, data_dir).first_category_message
+def first_category_message(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND) -> DataFrame:
+    """The first-category insight sentence per customer, which names the brand."""
+    return _shared(spark, data_dir, brand).first_category_message
 
 
 def second_category_message(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +149,9 @@ def campaign_build(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAN
     return detach(run_campaign(Tables(spark, data_dir), out, brand).campaign)
 
 
-def final_data_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_data_asset(spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND) -> DataFrame:
     """The campaign table without its stages; what customers watched and the rankings are checkpointed on the way."""
-    return _shared(spark, data_dir).campaign
+    return _shared(spark, data_dir, brand).campaign
 
 
 def campaign_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,27 +30,34 @@ def campaign_of(tables: Tables, customers: DataFrame, brand: str = DEFAULT_BRAND
         top_category_percentile=theirs(everyone.top_category_percentile)).campaign
 
 
-def refresh_campaign(table: VersionedTable, tables: Tables, last_run: str) -> DataFrame:
-    """Publish the campaign in ``table`` anew, with new rows for customers whose rentals changed after ``last_run``.
+def refresh_campaign(table: VersionedTable, tables: Tables, last_run: str, brand: str = DEFAULT_BRAND,
+                     sent: DataFrame | None = None) -> DataFrame:
+    """Publish a campaign in ``table`` anew, with new rows for customers whose rentals changed after ``last_run``.
 
-    All others keep their rows as they are. Without newer rentals nothing is published.
+    All others keep their rows as they are in ``sent``, or else in the table itself, which is then left alone
+    where there are no newer rentals.
     """
     changed = detach(tables.rental.where((F.col("last_update") > _time(last_run)) & F.col("customer_id").isNotNull())
                      .select("customer_id").distinct())
+    old = table.read() if sent is None else sent
     if changed.isEmpty():
-        return table.read()
-    kept = table.read().join(changed, "customer_id", "left_anti")
-    return table.publish(kept.unionByName(campaign_of(tables, changed)))
+        return old if sent is None else table.publish(old)
+    kept = old.join(changed, "customer_id", "left_anti")
+    return table.publish(kept.unionByName(campaign_of(tables, changed, brand)))
 
 
-def campaign_incremental_refresh(spark: SparkSession, data_dir: str, last_run: str = "2025-12-01 00:00:00") -> DataFrame:
-    """The campaign of the last run, refreshed for the customers whose rentals changed since."""
+def campaign_incremental_refresh(spark: SparkSession, data_dir: str, last_run: str = "2025-12-01 00:00:00",
+                                 brand: str = DEFAULT_BRAND) -> DataFrame:
+    """The campaign of the last run, refreshed for the customers whose rentals changed since.
+
+    The last run's campaign is a table of its own, so readers of the published one never see it half refreshed.
+    """
     tables = Tables(spark, data_dir)
     known = tables.replace(rental=tables.rental.where(F.col("last_update") <= _time(last_run)))
-    campaign = CampaignStages(known).with_views_stored().campaign
-    table = VersionedTable(spark, job_dir(spark, "campaign_refresh", data_dir), campaign.schema)
-    table.publish(campaign)
-    return refresh_campaign(table, tables, last_run)
+    campaign = CampaignStages(known, brand=brand).with_views_stored().campaign
+    root = job_dir(spark, "campaign_refresh", data_dir)
+    sent = VersionedTable(spark, f"{root}/last_run", campaign.schema).publish(campaign)
+    return refresh_campaign(VersionedTable(spark, f"{root}/current", campaign.schema), tables, last_run, brand, sent)
 
 
 def campaign_backtest(spark: SparkSession, data_dir: str, sent: str = "2025-07-01 00:00:00") -> DataFrame:

@@ -18,6 +18,9 @@ from reelsight.session import detach, job_dir
 from reelsight.sources.state_table import VersionedTable
 from reelsight.sources.tables import Tables
 
+#: The day from which on the learned model was not told what happened.
+CUT = "2025-10-01 00:00:00"
+
 #: Months without a rental that count as a lapse.
 MONTHS = 3
 
@@ -75,21 +78,48 @@ def lapse_score(weights: dict[str, float]) -> Column:
     return 1 / (1 + F.exp(-total))
 
 
-def customer_lapse_risk(spark: SparkSession, data_dir: str, cut: str = "2025-10-01 00:00:00") -> DataFrame:
+def _model_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{job_dir(spark, 'lapse_risk', data_dir)}/model", MODEL)
+
+
+def _known(rentals: DataFrame, cut: str) -> DataFrame:
+    return rentals.where(F.col("last_update") < F.lit(cut).cast("timestamp_ntz"))
+
+
+def fit_stored(spark: SparkSession, data_dir: str, cut: str) -> DataFrame:
+    """Learn the weights from what was known at ``cut``, and publish them."""
+    known = _known(Tables(spark, data_dir).rental.select("customer_id", "rental_date", "last_update"), cut)
+    lessons = detach(histories(known, cut, [MONTHS * (i + 1) for i in range(LESSONS)]))
+    return _model_table(spark, data_dir).publish(spark.createDataFrame(fit(lessons), MODEL))
+
+
+def score_at(rentals: DataFrame, model: DataFrame, day: str) -> DataFrame:
+    """(customer_id, lapse_score, lapsed) of the customers known on a day, from stored weights."""
+    weights = {row["feature"]: row["weight"] for row in model.collect()}  # one row for each feature
+    return histories(rentals, day, [0]).select("customer_id", lapse_score(weights).alias("lapse_score"), "lapsed")
+
+
+def customer_lapse_scoring(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Each customer's risk to rent nothing in the three months from a day, scored with the stored model.
+
+    The model of ``customer_lapse_risk`` is read and left as it is. It is only fitted if there is none yet.
+    """
+    model = _model_table(spark, data_dir).read()
+    if model.isEmpty():
+        model = fit_stored(spark, data_dir, CUT)
+    known = _known(Tables(spark, data_dir).rental.select("customer_id", "rental_date", "last_update"), as_of)
+    return score_at(known, model, as_of).drop("lapsed")
+
+
+def customer_lapse_risk(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
     """Each customer's risk to rent nothing in the next three months, and whether it came true.
 
     Writes the weights (``model``) and how well the scores separate the two (``quality``).
     """
     rentals = Tables(spark, data_dir).rental.select("customer_id", "rental_date", "last_update")
-    root = job_dir(spark, "lapse_risk", data_dir)
-    known = rentals.where(F.col("last_update") < F.lit(cut).cast("timestamp_ntz"))
-    lessons = detach(histories(known, cut, [MONTHS * (i + 1) for i in range(LESSONS)]))
-    model = VersionedTable(spark, f"{root}/model", MODEL).publish(spark.createDataFrame(fit(lessons), MODEL))
-
-    weights = {row["feature"]: row["weight"] for row in model.collect()}  # one row for each feature
-    scored = detach(histories(rentals, cut, [0]).select("customer_id", lapse_score(weights).alias("lapse_score"), "lapsed"))
+    scored = detach(score_at(rentals, fit_stored(spark, data_dir, cut), cut))
     ends = scored.agg(F.count_if("lapsed"), F.count_if(~F.col("lapsed"))).first()
     area = (BinaryClassificationEvaluator(rawPredictionCol="lapse_score", labelCol="label")
             .evaluate(scored.withColumn("label", F.col("lapsed").cast("double"))) if all(ends) else None)
-    VersionedTable(spark, f"{root}/quality", QUALITY).publish(spark.createDataFrame([(sum(ends), area)], QUALITY))
+    VersionedTable(spark, f"{job_dir(spark, 'lapse_risk', data_dir)}/quality", QUALITY).publish(spark.createDataFrame([(sum(ends), area)], QUALITY))
     return scored

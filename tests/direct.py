@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 from functools import cache
 
 import pyarrow.parquet as pq
@@ -137,4 +138,52 @@ def campaign(folder: str, brand: str = "DVD Rental Co") -> dict[str, Counter]:
         "actor_film_exclusions": taken, "actor_recommendations": more, "first_category_message": first_text,
         "second_category_message": second_text, "top_actor_message": star_text,
         "wide_category_recommendations": [(c, *row) for c, row in wide.items()],
-        "wide_actor_recommendations": [(c, *row) for c, row in wide_actor.items()], "campaign_build": build}.items()}
+        "wide_actor_recommendations": [(c, *row) for c, row in wide_actor.items()], "campaign_build": build, "final_data_asset": build,
+        "actor_joint_dataset": [(c, r, d, f, titles[f], a, *people[a]) for r, c, f, d, a in starring]}.items()}
+
+
+def half_up(total: int, count: int, places: int = 0):
+    """total / count, halves rounded away from zero; None for no rows."""
+    return (Decimal(total) / count).quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP) if count else None
+
+
+def between(values: list, share: Fraction):
+    """The value at a share of the way through the sorted values, interpolated."""
+    place = share * (len(values) - 1)
+    low, high = sorted(values)[place.__floor__()], sorted(values)[place.__ceil__()]
+    return float(low + (high - low) * (place - place.__floor__()))
+
+
+def most(counts: Counter) -> list[tuple]:
+    """The label with the highest count, the least one in binary order if tied."""
+    return [min(((label, n) for label, n in counts.items()), key=lambda row: (-row[1], row[0].encode()))] if counts else []
+
+
+def answers(folder: str) -> dict[str, list[tuple]]:
+    """The rows of each campaign question, from the stages above."""
+    stages = {name: list(rows.elements()) for name, rows in campaign(folder).items()}
+    offered = [r[4] for r in stages["category_recommendations"]] + [r[4] for r in stages["actor_recommendations"]]
+    first, stars, built = stages["first_category_insights"], stages["top_actor_counts"], stages["campaign_build"]
+    reach = Counter(k for _, k in {(c, k) for c, k, *_ in first})
+    percentiles = Counter(r[4] for r in first)
+    known = sorted(percentiles)
+    pairs = Counter((r[1], r[5]) for r in built)
+    names = Counter()
+    for _, _, a, b, n in stars:
+        names[f"{title_case(a)} {title_case(b)}"] += n
+    films = sum(r["film_id"] is not None for r in rows(f"{folder}/film.parquet"))
+    totals = [n for _, n in stages["total_counts"]]
+    return {
+        "kpi_most_recommended": most(Counter(offered)), "kpi_campaign_reach": [(len({r[0] for r in built}),)],
+        "kpi_catalog_coverage": [(half_up(100 * len(set(offered)), films),)], "kpi_top_category": most(reach),
+        "kpi_nth_category": [(k,) for k, n in reach.items() if sum(m > n for m in reach.values()) == 3],
+        "kpi_average_percentile": [(half_up(sum(r[4] for r in first), len(first), 2),)],
+        "kpi_percentile_distribution": [(p, percentiles[p], round(100 * (i + 1) / len(known))) for i, p in enumerate(known[:5])],
+        "kpi_median_second_share": [(between([r[3] for r in stages["second_category_insights"] if r[3] is not None], Fraction(1, 2)),)],
+        "kpi_actor_count_p80": [(between([r[4] for r in stars], Fraction(4, 5)),)],
+        "kpi_average_rentals": [(half_up(sum(totals), len(totals)),)],
+        "kpi_ordered_pair": most(Counter(f"{r[1]} and {r[5]}" for r in built)), "kpi_top_actor": most(names),
+        "kpi_average_actor_count": [(half_up(sum(r[4] for r in stars), len(stars)),)],
+        "kpi_unordered_pair": most(Counter({f"{a} and {b} | {b} and {a}": n + pairs[b, a] for (a, b), n in pairs.items() if pairs[b, a]})),
+        "campaign_preview": sorted(((r[0], r[15]) for r in built), key=lambda r: (r[0], r[1].encode()))[:5],
+    }

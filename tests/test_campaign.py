@@ -16,7 +16,8 @@ STAGES = ["complete_joint_dataset", "category_counts", "total_counts", "top_cate
           "top_category_percentile", "first_category_insights", "second_category_insights", "film_counts",
           "category_film_exclusions", "category_recommendations", "top_actor_counts", "actor_film_counts",
           "actor_film_exclusions", "actor_recommendations", "first_category_message", "second_category_message",
-          "top_actor_message", "wide_category_recommendations", "wide_actor_recommendations", "campaign_build"]
+          "top_actor_message", "wide_category_recommendations", "wide_actor_recommendations", "campaign_build",
+          "final_data_asset", "actor_joint_dataset"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -12,7 +12,7 @@ import pytest
 
 from reelsight.plans.campaign import CampaignStages
 from reelsight.plans.followup import campaign_backtest, campaign_incremental_refresh, refresh_campaign
-from reelsight.plans.lapse import QUALITY, customer_lapse_risk, fit
+from reelsight.plans.lapse import MODEL, QUALITY, customer_lapse_risk, customer_lapse_scoring, fit
 from reelsight.session import job_dir
 from reelsight.sources.state_table import VersionedTable
 from reelsight.sources.tables import Tables
@@ -113,3 +113,13 @@ def test_later_rentals_change_no_lapse_score(spark, data_root):
 
 def test_nothing_to_learn_from(spark):
     assert fit(spark.createDataFrame([], "lapsed boolean")) == [("always", 0.0)]
+
+
+def test_scoring_with_the_stored_model(spark, path):
+    folder = _until(path, dt.datetime(2100, 1, 1))
+    model = lambda: VersionedTable(spark, f"{job_dir(spark, 'lapse_risk', folder)}/model", MODEL).read()
+    first = Counter(customer_lapse_scoring(spark, folder, "2025-10-01 00:00:00").collect())  # nothing is stored yet
+    files = model().inputFiles()
+    assert Counter(customer_lapse_scoring(spark, folder, "2025-10-01 00:00:00").collect()) == first and model().inputFiles() == files
+    assert Counter(customer_lapse_risk(spark, folder).drop("lapsed").collect()) == first
+    assert all(0 <= r.lapse_score <= 1 for r in customer_lapse_scoring(spark, folder).collect())
