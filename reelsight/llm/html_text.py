@@ -8,6 +8,8 @@ their marks, and the cells of a table stand in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -47,7 +49,12 @@ WIDTHS = {"width": 1280, "device-width": 1280, "height": 800, "device-height": 8
 FEATURES = {"orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine",
             "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference", "scripting": "enabled"}
 
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: Values that hide an element. One without display is gone with all it holds; visibility can be turned on again inside.
+HIDDEN = {"display": {"none"}, "visibility": {"hidden", "collapse"}}
+
+#: Spaces that nested lists are indented by at most.
+INDENT = 40
+
 _SHOWING = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)", re.I)
 _SIMPLE = re.compile(r"[.#]?[\w-]+")
 _CSS_SKIPPED = re.compile(r"""/\*.*?(?:\*/|\Z)|"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|<!--|-->""", re.S)
@@ -162,6 +169,9 @@ class _Element:
     flow: _Flow
     count: int = 0
     rows: list[list[list[str]]] | None = None
+    shown: bool = True
+    visible: bool = True
+    kept: list[str] | None = None
 
 
 class PageText(HTMLParser):
@@ -171,7 +181,8 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.flow = _Flow()
         self.stack = [_Element("", True, "", self.flow)]
-        self.hidden: dict[str, set[str]] = {"display": set(), "visibility": set()}
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.hidden: dict[str, dict[str, bool]] = {"display": {}, "visibility": {}}
         self.css: list[str] = []
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -183,10 +194,14 @@ class PageText(HTMLParser):
         self.flow.end_line()
         return "\n".join(self.flow.lines)
 
-    def _is_hidden(self, tag: str, attributes: dict[str, str | None]) -> bool:
-        names = {tag, f"#{attributes.get('id')}", *(f".{c}" for c in (attributes.get("class") or "").split())}
-        return (tag in UNSEEN or "hidden" in attributes or bool(_HIDING.search(attributes.get("style") or ""))
-                or (tag == "dialog" and "open" not in attributes) or any(not hidden.isdisjoint(names) for hidden in self.hidden.values()))
+    def _is_hidden(self, how: str, tag: str, attributes: dict[str, str | None]) -> bool | None:
+        """Whether styles hide an element by display or visibility; None if they say nothing about it."""
+        own = [value for name, value in _SHOWING.findall(attributes.get("style") or "") if name.lower() == how]
+        if own:
+            return own[-1].lower() in HIDDEN[how]
+        names = [tag, f"#{attributes.get('id')}", *(f".{c}" for c in (attributes.get("class") or "").split())]
+        said = [self.hidden[how][n] for n in names if n in self.hidden[how]]
+        return any(said) if said else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.stack[-1].tag == "head" and tag not in HEAD:
@@ -200,39 +215,61 @@ class PageText(HTMLParser):
         above, attributes = self.stack[-1], dict(attrs)
         if tag == "style":
             self.css = [f"@media {attributes.get('media') or 'all'} {{"]
-        seen = above.seen and not self._is_hidden(tag, attributes)
-        own = _Element(tag, seen, above.indent, above.flow)
+        gone = self._is_hidden("display", tag, attributes)
+        if gone is None:
+            gone = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+        unseen = self._is_hidden("visibility", tag, attributes)
+        shown = above.shown and tag not in UNSEEN and not gone
+        visible = above.visible if unseen is None else not unseen
+        seen = shown and visible
+        own = _Element(tag, seen, above.indent, above.flow, shown=shown, visible=visible, kept=above.kept)
         if seen:
+            if own.kept is not None and (tag == "br" or tag in BLOCKS):
+                self._break_kept(own, tag)
+            if tag == "pre":
+                own.kept = []
             if tag == "br":
-                own.flow.end_line()
+                if own.kept is None:
+                    own.flow.end_line()
             elif tag in BLOCKS:
                 own.flow.end_line(int(tag in SPACED and not (tag in ("ul", "ol") and above.tag == "li")))
             if tag == "li":
                 above.count += 1
                 own.flow.mark = f"{above.count}. " if above.tag == "ol" else "- "
             elif tag in ("ul", "ol", "dd", "blockquote") and any(e.tag in ("li", "dl") for e in self.stack[-2:]):
-                own.indent += "  "
+                own.indent = (own.indent + "  ")[:INDENT]
             elif tag == "table":
                 own.rows = []
             elif tag == "tr" and (table := self._table()):
                 table.rows.append([])
             elif tag in ("td", "th"):
-                own.flow, own.indent = _Flow(), ""
+                own.flow, own.indent, own.kept = _Flow(), "", None
                 wide = attributes.get("colspan") or ""
                 own.count = min(int(wide), 1000) if wide.isdecimal() else 1
         if tag not in VOID:
+            self.places[tag].append(len(self.stack))
             self.stack.append(own)
 
+    def _break_kept(self, own: _Element, tag: str) -> None:
+        """A new line in text that keeps its spaces. Tables are laid out by themselves, after the text so far."""
+        if tag == "table":
+            self._write_kept(own)
+        elif tag == "br" or (own.kept and not own.kept[-1].endswith("\n")):
+            own.kept.append("\n")
+
+    def _write_kept(self, own: _Element) -> None:
+        text = "".join(own.kept)
+        own.flow.whole_lines(text.strip("\n").split("\n") if text.strip() else [], own.indent)
+        own.kept.clear()
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.handle_starttag("br", [])
-        elif tag in ("td", "th"):
-            self._end({tag}, {"table"})
         else:
-            self._end({tag}, set() if tag == "table" else {"td", "th"})
+            self._end({tag}, {"table"} if tag in ("td", "th") else set() if tag == "table" else {"td", "th"}, innermost=True)
 
     def handle_data(self, data: str) -> None:
         if self.stack[-1].tag == "head" and data.strip():
@@ -240,44 +277,42 @@ class PageText(HTMLParser):
         own = self.stack[-1]
         if own.tag == "style":
             self.css.append(data)
-        elif own.seen and any(e.tag == "pre" for e in self.stack[-3:]):
-            own.flow.whole_lines(data.strip("\n").split("\n") if data.strip() else [], own.indent)
+        elif own.seen and own.kept is not None:
+            own.kept.append(data)
         elif own.seen:
             own.flow.write(data, own.indent)
 
     def _table(self) -> _Element | None:
-        return next((e for e in reversed(self.stack) if e.rows is not None), None)
-
-    def _end(self, tags: set[str], within: set[str]) -> None:
-        """Close the outermost open element of these tags that lies inside the nearest one of within."""
-        found = 0
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag in tags:
-                found = i
-                if not within:
-                    break
-            elif self.stack[i].tag in within:
-                break
-        while found and len(self.stack) > found:
-            self._close()
+        return next((e for i in reversed(self.places["table"]) if (e := self.stack[i]).rows is not None), None)
+
+    def _end(self, tags: set[str], within: set[str], innermost: bool = False) -> None:
+        """Close the outermost, or innermost, open element of these tags that lies inside the nearest one of within."""
+        holder = max((self.places[t][-1] for t in within - tags if self.places[t]), default=0)
+        inside = [self.places[t] for t in tags if self.places[t] and self.places[t][-1] > holder]
+        if inside:
+            found = max(p[-1] for p in inside) if innermost or not within else min(p[bisect_right(p, holder)] for p in inside)
+            while len(self.stack) > found:
+                self._close()
 
     def _read_style(self) -> None:
         """Note which names the style sheet hides. A later rule for the same name replaces an earlier one."""
         for selectors, declaration in style_rules("".join(self.css)):
             if found := _SHOWING.match(declaration):
                 names = {n for n in map(str.strip, selectors.split(",")) if _SIMPLE.fullmatch(n)}
-                hidden = self.hidden[found[1].lower()]
-                if _HIDING.match(declaration):
-                    hidden |= names
-                else:
-                    hidden -= names
+                how = found[1].lower()
+                self.hidden[how].update(dict.fromkeys(names, found[2].lower() in HIDDEN[how]))
 
     def _close(self) -> None:
         own = self.stack.pop()
-        if own.tag == "style" and not any(e.tag in ("noscript", "template") for e in self.stack):
+        self.places[own.tag].pop()
+        if own.tag == "style" and not self.places["noscript"] and not self.places["template"]:
             self._read_style()
         if not own.seen:
             return
+        if own.tag == "pre":
+            self._write_kept(own)
+        elif own.kept is not None and own.tag in BLOCKS:
+            self._break_kept(own, "")
         if own.tag in ("td", "th"):
             own.flow.end_line()
             table = self._table()
@@ -321,8 +356,8 @@ def page_text(html: str | None) -> str:
 def extract_text(pages: DataFrame) -> DataFrame:
     """pages (html string) with text string in place of html.
 
-    Every row is kept; a null page, or one that shows nothing, has an empty text. An existing
-    column text is replaced.
+    Every row is kept; a null page, or one that shows nothing, has an empty text. A page is read as a whole, in
+    time that grows with its length, however deeply its elements are nested. An existing column text is replaced.
     """
     kept = [c for c in pages.columns if c not in ("html", "text")]
     schema = pages.select(*kept, F.lit("").alias("text")).schema

@@ -1,6 +1,9 @@
 """Page text and near-duplicate embeddings on small made-up rows."""
 
+import time
+
 import numpy as np
+import pytest
 
 from reelsight.llm.components import connected_components
 from reelsight.llm.embedding_dedup import lattice_cells, near_duplicates, nearest_e8, shortest_e8
@@ -94,3 +97,24 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 200), (203, 202), (202, 203)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(31), 0), **dict.fromkeys(range(100, 140), 100), 202: 202, 203: 202}
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<p style="backface-visibility:hidden">seen', "seen"),
+    ("<pre>def <b>foo</b>(x):\n    <i><b><u>return</u></b></i>  x\n\n</pre>after", "def foo(x):\n    return  x\n\nafter"),
+    ("<pre>\na<br>b<div>c</div>d</pre>", "a\nb\nc\nd"),
+    ('<div style="visibility:hidden">no<p style="visibility:visible">yes</p>no</div>', "yes"),
+    ('<div style="display:none">no<p style="display:block;visibility:visible">no</p></div>yes', "yes"),
+    ("<style>.a{visibility:hidden}.b{visibility:visible}</style><div class=a>no <b class=b>yes</b></div>", "yes"),
+    ("<div hidden><div>no</div>no</div>yes", "yes"),
+    ("<style>.a{display:none}</style><p class=a style='display:block'>yes", "yes"),
+])
+def test_hidden_and_preformatted_text(html, text):
+    assert page_text(html) == text
+
+
+@pytest.mark.parametrize("start", ["<div>", "<p><button><div>", "<ul><li>", "<b>", "<pre><span>"])
+def test_deeply_nested_pages_take_little_time(start):
+    begin = time.process_time()
+    assert page_text(start * 50_000 + "end").endswith("end")
+    assert time.process_time() - begin < 30
