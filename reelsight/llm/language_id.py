@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from reelsight.llm.pieces import endings, read_pieces, score_words
 from reelsight.llm.words import slices, split_words, sums
 
-#: Texts at most that the piece frequencies are learned from; all are used if there are fewer.
-TRAINING_TEXTS = 10_000
+#: Texts of each language at most that its piece frequencies are learned from; all are used if there are fewer.
+TRAINING_TEXTS = 2_500
 
-#: Letters scored as one. Longer runs, as in scripts without spaces, are scored in parts.
-PART = 24
+#: Letters whose probability is surely a number above zero. Longer runs, as in scripts without spaces, are scored by logarithms.
+SHORT = 24
+
+WORD_START = "▁"
 
 UNKNOWN = "und"
 
@@ -41,37 +43,29 @@ class LanguageModel:
 
 
 def _letter_runs(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Distinct lower-case words without other characters, each word's index among them, and bounds."""
+    """Distinct lower-case words, a mark before their letters and no other characters, each word's index among them, and bounds.
+
+    A word without letters is empty.
+    """
     words = split_words(texts)
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.values), r"[^\pL]+", "").dictionary_encode()
+    bare = pc.replace_substring_regex(pc.utf8_lower(words.values), r"[^\pL]+", "")
+    bare = pc.replace_substring_regex(bare, r"^(.)", WORD_START + r"\1").dictionary_encode()
     index = bare.indices.to_numpy(zero_copy_only=False)
     return bare.dictionary.to_pylist(), index[words.codes] if len(index) else words.codes, words.bounds
 
 
-def _parts(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """All words cut into parts of PART letters, and where each word's parts begin."""
-    parts, bounds = [], [0]
-    for word in words:
-        if len(word) <= PART:
-            parts.append(word)
-        else:
-            parts.extend(word[i:i + PART] for i in range(0, len(word), PART))
-        bounds.append(len(parts))
-    return parts, np.array(bounds)
-
-
 def train(docs: DataFrame, model: str, use: Column | None = None, texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Learn piece frequencies from docs (text, lang) where lang is known and use holds.
 
-    At most about ``texts`` texts are read, chosen by a hash. A piece counts wherever it
-    occurs in a word; what returns to the driver is one sum for each language and piece.
+    At most about ``texts`` texts of each language are read, chosen by a hash, so that rare languages are learned too. A piece
+    counts wherever it occurs in a word; what returns to the driver is one sum for each language and piece.
     """
-    pieces = [p for p in read_pieces(model) if p.isalpha()]
+    pieces = [p for p in read_pieces(model) if p == WORD_START or p.removeprefix(WORD_START).isalpha()]
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     known = known if use is None else known.where(use)
-    total = known.count()
-    if total > texts:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * texts / total))
+    # One row for each language, of which the world has few.
+    shares = F.broadcast(known.groupBy("lang").agg((F.lit(texts) / F.count(F.lit(1))).alias("_share")))
+    known = known.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("_share") * (1 << 30))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = {p: i for i, p in enumerate(pieces)}
@@ -81,12 +75,10 @@ def train(docs: DataFrame, model: str, use: Column | None = None, texts: int = T
             language = names.indices.to_numpy(zero_copy_only=False)
             words, codes, bounds = _letter_runs(batch.column("text"))
             of_word = np.repeat(language, np.diff(bounds))
-            parts, starts = _parts(words)
-            of_part = np.repeat(np.arange(len(words)), np.diff(starts))
-            found = [[numbers[p[i:j]] for i in range(len(p)) for j in range(i + 1, min(len(p), i + longest) + 1)
-                      if p[i:j] in numbers] for p in parts]
+            found = [[numbers[w[i:j]] for i in range(len(w)) for j in range(i + 1, min(len(w), i + longest) + 1)
+                      if w[i:j] in numbers] for w in words]
             flat = np.array([n for f in found for n in f], dtype=np.int64)
-            owner = np.repeat(of_part, [len(f) for f in found])
+            owner = np.repeat(np.arange(len(words)), [len(f) for f in found])
             for k, name in enumerate(names.dictionary.to_pylist()):
                 times = np.bincount(codes[of_word == k], minlength=len(words))
                 counts = np.bincount(flat, weights=times[owner], minlength=len(pieces)).astype(np.int64)
@@ -107,10 +99,13 @@ def train(docs: DataFrame, model: str, use: Column | None = None, texts: int = T
 
 def word_scores(words: list[str], pieces: dict[str, int | None], probabilities: np.ndarray) -> np.ndarray:
     """The log-probability of each distinct word in each language, over all its segmentations."""
-    parts, starts = _parts(words)
-    distinct, place = np.unique(np.array(parts, dtype=object), return_inverse=True)
-    chances = score_words(distinct.tolist(), pieces, np.ones(probabilities.shape[1]), np.multiply, probabilities, np.add)
-    return np.add.reduceat(np.log(chances)[place], starts[:-1], axis=0)
+    short = np.array([len(w) <= SHORT for w in words], dtype=bool)
+    scores = np.zeros((len(words), probabilities.shape[1]))
+    part = lambda which: [words[k] for k in np.flatnonzero(which)]
+    scores[short] = np.log(score_words(part(short), pieces, np.ones(probabilities.shape[1]), np.multiply, probabilities, np.add))
+    if not short.all():
+        scores[~short] = score_words(part(~short), pieces, scores[0] * 0, np.add, np.log(probabilities), np.logaddexp)
+    return scores
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -92,8 +92,8 @@ class PieceTrie:
         return scores[self.ends]
 
 
-#: Words in one trie, to bound its memory.
-TRIE_WORDS = 100_000
+#: Letters of the words in one trie, to bound its memory. A longer word has a trie of its own.
+TRIE_LETTERS = 1_000_000
 
 
 def score_words(words: Sequence[str], pieces: dict[str, int | None], first: np.ndarray, step: np.ufunc,
@@ -101,7 +101,12 @@ def score_words(words: Sequence[str], pieces: dict[str, int | None], first: np.n
     """PieceTrie.forward for any number of distinct words, in any order."""
     order = sorted(range(len(words)), key=words.__getitem__)
     scores = np.zeros((len(words), *first.shape), dtype=first.dtype)
-    for start in range(0, len(words), TRIE_WORDS):
-        part = order[start:start + TRIE_WORDS]
+    ends = np.cumsum([len(words[k]) for k in order])
+    start = 0
+    while start < len(words):
+        most = (ends[start - 1] if start else 0) + TRIE_LETTERS
+        end = max(start + 1, int(np.searchsorted(ends, most, side="right")))
+        part = order[start:end]
         scores[part] = PieceTrie([words[k] for k in part], pieces).forward(first, step, weights, merge)
+        start = end
     return scores

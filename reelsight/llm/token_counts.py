@@ -7,6 +7,7 @@ stored at a word's last node then serves all its occurrences.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,9 @@ SLICE_BYTES = 12 << 20
 _TOKEN_BITS = 20
 _COST_UNITS = 1 << 16
 
+#: Characters of a word whose tokens surely fit in these bits: one without a piece takes up to four.
+_FITTING = (1 << _TOKEN_BITS - 2) - 1
+
 
 def piece_costs(pieces: int) -> np.ndarray:
     """Costs by piece number: minus the log of a probability that falls as one over the rank.
@@ -43,15 +47,39 @@ def piece_costs(pieces: int) -> np.ndarray:
 
 def count_tokens(words: list[str], pieces: dict[str, int | None], costs: np.ndarray) -> np.ndarray:
     """Tokens of each distinct word in its likeliest cut."""
-    best = score_words([WORD_START + w for w in words], pieces, np.zeros((), dtype=np.int64), np.add, costs, np.minimum)
-    return best & ((1 << _TOKEN_BITS) - 1)
+    marked = [WORD_START + w for w in words]
+    long = [k for k, w in enumerate(marked) if len(w) > _FITTING]
+    best = score_words([w if len(w) <= _FITTING else "" for w in marked], pieces, np.zeros((), dtype=np.int64), np.add, costs, np.minimum)
+    tokens = best & ((1 << _TOKEN_BITS) - 1)
+    tokens[long] = [count_long(marked[k], pieces, costs) for k in long]
+    return tokens
+
+
+def count_long(word: str, pieces: dict[str, int | None], costs: np.ndarray) -> int:
+    """Tokens of a word of any length, such as an encoded file. Only the last few positions are remembered."""
+    known, most = costs.tolist(), (1 << _TOKEN_BITS) - 1
+    best: deque[tuple[int, int]] = deque([(0, 0)], maxlen=max(map(len, pieces), default=1))
+    for end in range(1, len(word) + 1):
+        ways, size = [], 1
+        number = pieces.get(word[end - 1], -1)
+        if number is None or number < 0:
+            ways.append((-len(word[end - 1].encode("utf-8", "replace")), 1))
+        while number != -1:
+            if number is not None:
+                ways.append((number, size))
+            size += 1
+            if size > end:
+                break
+            number = pieces.get(word[end - size:end], -1)
+        best.append(min((best[-size][0] + (known[n] >> _TOKEN_BITS), best[-size][1] + (known[n] & most)) for n, size in ways))
+    return best[-1][1]
 
 
 def token_counts(docs: DataFrame, model: str) -> DataFrame:
     """docs without its text and with n_words and n_tokens (long).
 
     model is the path of a SentencePiece vocabulary. Null and blank texts have no words and
-    no tokens. Every row is kept; columns named n_words or n_tokens are replaced.
+    no tokens; a word may be of any length. Every row is kept; columns named n_words or n_tokens are replaced.
     """
     pieces = read_pieces(model)
     kept = [c for c in docs.columns if c not in ("text", "n_words", "n_tokens")]

@@ -281,7 +281,7 @@ def test_language_scores_sum_over_all_segmentations():
         ways = [(p, number[p]) for p in pieces if word.startswith(p)] or [(word[0], -len(word[0].encode()))]
         return sum(chances[n, language] * total(word[len(p):], language) for p, n in ways)
 
-    words = ["abab", "a", "baéb", "ababab", "é"]
+    words = ["abab", "a", "baéb", "ababab", "é", "ab" * 13]
     found = language_id.word_scores(words, endings(pieces), chances)
     assert np.allclose(found, [[np.log(total(w, k)) for k in (0, 1)] for w in words])
 
@@ -295,3 +295,31 @@ def test_language_of_held_out_texts(spark, data_root, docs, empty):
     odd = language_id.identify(docs, model).toPandas()
     assert len(odd) == docs.count() and set(odd[odd.doc_id < 3].lang_pred) == {"und"}
     assert set(language_id.identify(docs, language_id.train(empty, path)).toPandas().lang_pred) == {"und"}
+
+
+def test_long_runs_of_letters_are_scored_as_a_whole():
+    pieces = ["a", "b", "ab"]
+    chances = np.full((7, 1), 0.1)
+    found = language_id.word_scores(["ab" * 50, "ab" * 5000], endings(pieces), chances)
+    # Each ab is one piece or two: 0.1 + 0.01.
+    assert np.allclose(found[:, 0], [50 * np.log(0.11), 5000 * np.log(0.11)])
+
+
+def test_a_rare_language_is_learned_from_a_large_corpus(spark):
+    rows = [(i, "the cat and the dog %d" % i if i % 400 else "el gato y el perro %d" % i, "xx" if i % 400 else "yy") for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(table, f"{TOKENIZERS}/piece_bpe_32k.model", texts=20)
+    assert model.languages == ["xx", "yy"]
+    found = language_id.identify(table, model).toPandas()
+    assert (found.lang == found.lang_pred).all()
+
+
+def test_token_counts_of_very_long_words():
+    pieces = read_pieces(f"{TOKENIZERS}/piece_bpe_32k.model")
+    ways, costs = endings(pieces), token_counts.piece_costs(len(pieces))
+    words = ["thethethecat", "é日本x", "a" * 300, "internationalisation"]
+    expected = token_counts.count_tokens(words, ways, costs)
+    assert [token_counts.count_long("▁" + w, ways, costs) for w in words] == list(expected)
+    # A character without a piece takes a token for each of its four bytes.
+    mark = token_counts.count_tokens([""], ways, costs)[0]
+    assert list(token_counts.count_tokens(["\U00012000" * 500_000, "the"], ways, costs)) == [2_000_000 + mark, token_counts.count_tokens(["the"], ways, costs)[0]]
