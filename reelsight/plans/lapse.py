@@ -86,7 +86,7 @@ def _known(rentals: DataFrame, cut: str) -> DataFrame:
     return rentals.where(F.col("last_update") < F.lit(cut).cast("timestamp_ntz"))
 
 
-def fit_stored(spark: SparkSession, data_dir: str, cut: str) -> DataFrame:
+def _fit_stored(spark: SparkSession, data_dir: str, cut: str) -> DataFrame:
     """Learn the weights from what was known at ``cut``, and publish them."""
     known = _known(Tables(spark, data_dir).rental.select("customer_id", "rental_date", "last_update"), cut)
     lessons = detach(histories(known, cut, [MONTHS * (i + 1) for i in range(LESSONS)]))
@@ -106,7 +106,7 @@ def customer_lapse_scoring(spark: SparkSession, data_dir: str, as_of: str = "202
     """
     model = _model_table(spark, data_dir).read()
     if model.isEmpty():
-        model = fit_stored(spark, data_dir, CUT)
+        model = _fit_stored(spark, data_dir, CUT)
     known = _known(Tables(spark, data_dir).rental.select("customer_id", "rental_date", "last_update"), as_of)
     return score_at(known, model, as_of).drop("lapsed")
 
@@ -117,7 +117,7 @@ def customer_lapse_risk(spark: SparkSession, data_dir: str, cut: str = CUT) -> D
     Writes the weights (``model``) and how well the scores separate the two (``quality``).
     """
     rentals = Tables(spark, data_dir).rental.select("customer_id", "rental_date", "last_update")
-    scored = detach(score_at(rentals, fit_stored(spark, data_dir, cut), cut))
+    scored = detach(score_at(rentals, _fit_stored(spark, data_dir, cut), cut))
     ends = scored.agg(F.count_if("lapsed"), F.count_if(~F.col("lapsed"))).first()
     area = (BinaryClassificationEvaluator(rawPredictionCol="lapse_score", labelCol="label")
             .evaluate(scored.withColumn("label", F.col("lapsed").cast("double"))) if all(ends) else None)
