@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsight.plans import (approx, building_blocks, campaign_queries, catalogue, customers, followup, kpis, lapse,
-                             learned, offers, profile, rental_state, reports, stock, timing)
+from reelsight.plans import (approx, building_blocks, campaign_queries, catalogue, customers, followup, forecast,
+                             kpis, lapse, learned, offers, profile, rental_state, reports, stock, timing)
 from reelsight.streaming import rentals
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [campaign_queries, customers, kpis, profile, reports, rental_state, followup, lapse, stock, offers, timing,
+_MODULES = [campaign_queries, customers, kpis, profile, reports, rental_state, followup, lapse, stock, forecast, offers, timing,
             catalogue, approx, learned, rentals, building_blocks]
 
 
