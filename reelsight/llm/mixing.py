@@ -13,6 +13,8 @@ out, the others go on in their proportions; nothing is dropped or repeated.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ BLOCK_BYTES = 1 << 20
 #: Frames that the source which runs out first lasts at least. The others last longer in proportion.
 FIRST_FRAMES = 40
 
+#: Step between the lengths that sources may have, in frames. So sources end together and there are few phases, however
+#: many sources there are; their blocks are up to half a step larger or smaller.
+STEP = 1.1
+
 #: Slots that the shares derived from sizes add up to, about.
 FRAME_SLOTS = 200
 
@@ -45,9 +51,11 @@ def tempered_shares(docs: DataFrame, power: float = 0.5, slots: int = FRAME_SLOT
                         .cast("int").alias("share"))
 
 
-def _one_frame(active: str) -> str:
-    """SQL for the turns of one frame, (source's place in active, turn) each, earliest deadline first."""
-    slots = f"aggregate({active}, 0, (n, x) -> n + x.share)"
+def _one_frame(active: str, slots: str) -> str:
+    """SQL for the turns of one frame, (source's place in active, turn) each, earliest deadline first.
+
+    slots is the sum of the shares, as a column: the terms below read it for each source and slot.
+    """
     due = f"(s.done[i] + 1) * {slots} + x.share - 1"
     released = f"s.done[i] < x.share AND s.done[i] * {slots} div x.share <= t"
     waiting = f"transform({active}, (x, i) -> IF({released}, struct(({due}) div x.share AS due, i AS i), NULL))"
@@ -64,15 +72,17 @@ def _schedule(sources: DataFrame) -> DataFrame:
     """The slots of each (source, phase, turn), from rows (source, share, frames).
 
     A phase is a run of frames with the same sources. slot is the turn's slot in the first
-    frame of the phase, and slots the frame's length.
+    frame of the phase, and slots the frame's length. Each phase is worked out in a task of its own.
     """
+    tasks = sources.select("frames").distinct().count()
     together = sources.agg(F.collect_list(F.struct("source", "share", "frames")).alias("all"))
     phases = (together.select("all", F.posexplode(F.expr("array_sort(array_distinct(transform(all, x -> x.frames)))")).alias("phase", "until"))
               .withColumn("since", F.expr("coalesce(array_max(filter(transform(all, x -> x.frames), f -> f < until)), 0L)"))
               .withColumn("active", F.expr("filter(all, x -> x.frames >= until)"))
-              .withColumn("turns", F.expr(_one_frame("active")))
-              .withColumn("slots", F.size("turns")))
-    # One row for each phase, and no more phases than sources.
+              .withColumn("slots", F.expr("aggregate(active, 0, (n, x) -> n + x.share)"))
+              .repartitionById(max(1, tasks), F.col("phase")))
+    phases = stored(phases.withColumn("turns", F.expr(_one_frame("active", "slots"))), "phases")
+    # One row for each phase.
     before = Window.orderBy("phase").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum((F.col("until") - F.col("since")) * F.col("slots")).over(before), F.lit(0))
     return (phases.withColumn("first", first)
@@ -99,7 +109,8 @@ def mix(docs: DataFrame, shares: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
     # One row for each source, so a single window holds them.
     first = F.min("_turn_bytes").over(Window.partitionBy())
     size = F.greatest(F.lit(1), F.least(F.lit(block_bytes), first / FIRST_FRAMES))
-    sources = sources.withColumn("frames", F.greatest(F.lit(1), F.round(F.col("_turn_bytes") / size)).cast("long"))
+    step = F.round(F.log(F.greatest(F.lit(1), F.col("_turn_bytes") / size)) / math.log(STEP))
+    sources = sources.withColumn("frames", F.round(F.pow(F.lit(STEP), step)).cast("long"))
     sources = stored(sources, "sources")
     ends = sources.agg(F.array_sort(F.collect_set("frames")).alias("_ends"))
     schedule = stored(_schedule(sources), "schedule")
