@@ -113,7 +113,10 @@ def train(docs: DataFrame, labels: DataFrame, use: Column | None = None, texts:
 
     # The labels are bounded by the parameter above, so the texts need no shuffle to meet them.
     sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "_label")
-    learned = sample.repartitionById(learners, F.pmod(F.xxhash64("text"), F.lit(learners)).cast("int")).mapInArrow(run, "weights binary")
+    # A learner's weights depend on the order of its texts, so that is fixed too.
+    order = F.xxhash64("text")
+    learned = (sample.repartitionById(learners, F.pmod(order, F.lit(learners)).cast("int"))
+               .sortWithinPartitions(order, "_label").mapInArrow(run, "weights binary"))
     found = [np.frombuffer(r["weights"], dtype="<f4") for r in learned.collect()]
     return np.mean(found, axis=0) if found else np.zeros(BUCKETS + 1, dtype="<f4")
 
