@@ -278,7 +278,8 @@ def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, place: str | None = N
 
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     firsts = groups.select("length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    within = F.row_number().over(Window.partitionBy("length", "_group").orderBy(place or "_group"))
+    # Only equal rows tie, so the same pieces always get the same places.
+    within = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*([place] if place else []), F.xxhash64(*names)))
     ranked = (pieces.withColumn("_rank", within - 1).join(firsts, ["length", "_group"])
               .withColumn("_rank", F.col("_rank") + F.col("_first")))
     schema = pieces.select(*names, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema

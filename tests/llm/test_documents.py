@@ -226,6 +226,27 @@ def test_small_sources_follow_their_targets_too(spark):
         assert abs(served[source] - share / sum(shares.values())) < 0.015
 
 
+def test_a_mix_of_many_sources(spark):
+    # Made-up sources of very different sizes, mixed by equal shares.
+    table = spark.range(30_000).selectExpr("id AS doc_id", "repeat('x', 50) AS text", "cast(800 * pow(id / 30000, 3) AS int) AS source")
+    found = mixing.mix(table, spark.createDataFrame([], "source int, share int")).toPandas()
+    assert len(found) == 30_000 and found.groupby("slot").source.nunique().max() == 1
+    # In every frame in which all sources last, each has one slot.
+    frames = int(found.groupby("source").slot.max().min() // 800)
+    early = found[found.slot < 800 * frames].drop_duplicates("slot")
+    assert frames and early.groupby([early.slot // 800, "source"]).size().max() == 1
+
+
+def test_other_partitions_give_the_same_result(spark, docs):
+    label = F.when(F.length("text") > 50, 1).otherwise(0).alias("quality")
+    known = docs.select("doc_id", label)
+    first, second = (quality_classifier.train(docs.repartition(n), known.repartition(n)) for n in (2, 7))
+    assert first.any() and (first == second).all()
+    pieces = packing.token_pieces(docs, f"{TOKENIZERS}/word_bpe_49k.json")
+    packed = [sorted(map(str, packing.pack(pieces.repartition(n)).collect())) for n in (2, 7)]
+    assert packed[0] == packed[1]
+
+
 def test_sequences_follow_the_mix(spark, monkeypatch):
     monkeypatch.setattr(packing, "RANK_ROWS", 700)
     draw = random.Random(3)
