@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsight.operators.current_state import latest_per_key
+from reelsight.session import detach
 from reelsight.sources.tables import Tables
 
 
@@ -64,6 +65,20 @@ def customer_payment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("paid") - F.col("charged")).cast("decimal(15,2)").alias("balance"), "unpaid_rentals", "refunds"))
 
 
+def film_pairs(taken: DataFrame, visit: list[str], block: int = 100) -> DataFrame:
+    """(film_id, other, visits) for films of the same visit, each pair once, from distinct rows (visit, film_id).
+
+    The films of a large visit are dealt into blocks of about ``block`` films, and each two blocks
+    meet in a group of their own. So no task has to pair a whole visit.
+    """
+    blocks = taken.groupBy(*visit).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("film_id"), "blocks").cast("int")
+    dealt = taken.join(blocks, visit).select(*visit, "film_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met"))
+    others = dealt.select(*visit, F.col("film_id").alias("other"), F.col("own").alias("met"), F.col("met").alias("own"))
+    return (dealt.join(others, [*visit, "own", "met"]).where("film_id < other")
+            .groupBy("film_id", "other").agg(F.count(F.lit(1)).alias("visits")))
+
+
 def films_rented_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each film, the three films that most often left a store with it: same customer, store and day."""
     tables = Tables(spark, data_dir)
@@ -73,8 +88,7 @@ def films_rented_together(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = (current_rentals(tables, "customer_id", "inventory_id", "rental_date").join(copies, "inventory_id")
              .select("customer_id", "store_id", F.to_date("rental_date").alias("day"), "film_id").dropna().distinct())
     # Pairs grow with what one customer carries out of one store in a day, not with the table.
-    pairs = (taken.join(taken.withColumnRenamed("film_id", "other"), visit).where("film_id < other")
-             .groupBy("film_id", "other").agg(F.count(F.lit(1)).alias("visits")))
+    pairs = film_pairs(detach(taken), visit)
     both = pairs.select(F.explode(F.array(F.struct("film_id", F.col("other").alias("companion_film_id")),
                                           F.struct(F.col("other").alias("film_id"), F.col("film_id").alias("companion_film_id"))))
                         .alias("p"), "visits").select("p.*", "visits")

@@ -10,6 +10,7 @@ import os
 import random
 import tempfile
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from reelsight.operators.joins import spread_join
 from reelsight.plans import campaign_queries
 from reelsight.plans.campaign import CampaignStages
+from reelsight.plans.customers import film_pairs
 from reelsight.sources.tables import Tables
 from tests.direct import campaign
 from tests.fixtures import make_tables, ts
@@ -79,3 +81,12 @@ def test_spread_join_splits_a_key_that_most_rows_share(spark):
     assert sorted(map(tuple, found.select("id", "k", "v").collect())) == sorted(
         map(tuple, rows.join(lookup, "k").select("id", "k", "v").collect()))
     assert spread_join(rows.limit(0), lookup, ["k"], "id").isEmpty()
+
+
+def test_pairs_of_films_in_large_visits(spark):
+    # Two made-up visits that share films, paired in blocks of 4 films at most.
+    visits = {1: range(0, 40), 2: range(30, 50), 3: [7]}
+    taken = spark.createDataFrame([(v, f) for v, films in visits.items() for f in films], "visit int, film_id long")
+    expected = Counter(pair for films in visits.values() for pair in combinations(films, 2))
+    found = film_pairs(taken, ["visit"], block=4).collect()
+    assert {(r.film_id, r.other): r.visits for r in found} == dict(expected) and len(found) == len(expected)
