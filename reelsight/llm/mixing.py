@@ -51,20 +51,24 @@ def tempered_shares(docs: DataFrame, power: float = 0.5, slots: int = FRAME_SLOT
                         .cast("int").alias("share"))
 
 
-def _one_frame(active: str, slots: str) -> str:
+def _one_frame(classes: str, slots: str) -> str:
     """SQL for the turns of one frame, (source's place in active, turn) each, earliest deadline first.
 
-    slots is the sum of the shares, as a column: the terms below read it for each source and slot.
+    Sources of one share have the same release times and deadlines, so they take their turns one after another,
+    and only the classes of equal share compete for a slot: few, however many sources there are.
+    classes is a column of (share, members, place of the first member in active), slots their sum of shares.
     """
-    due = f"(s.done[i] + 1) * {slots} + x.share - 1"
-    released = f"s.done[i] < x.share AND s.done[i] * {slots} div x.share <= t"
-    waiting = f"transform({active}, (x, i) -> IF({released}, struct(({due}) div x.share AS due, i AS i), NULL))"
+    released = f"s.served[i] < c.share * c.members AND s.served[i] div c.members * {slots} div c.share <= t"
+    due = f"((s.served[i] div c.members + 1) * {slots} + c.share - 1) div c.share"
+    waiting = f"transform({classes}, (c, i) -> IF({released}, struct({due} AS due, i AS i), NULL))"
     return f"""
-        aggregate(sequence(0, {slots} - 1),
-            struct(transform({active}, x -> 0) AS done, array_repeat(struct(0 AS i, 0 AS turn), 0) AS turns),
+        aggregate(sequence(0L, {slots} - 1),
+            struct(transform({classes}, c -> 0L) AS served, array_repeat(struct(0 AS i, 0 AS turn), 0) AS turns),
             (s, t) -> transform(array(array_min(filter({waiting}, w -> w IS NOT NULL)).i), next -> struct(
-                transform(s.done, (n, i) -> n + IF(i = next, 1, 0)) AS done,
-                concat(s.turns, array(struct(next AS i, s.done[next] AS turn))) AS turns))[0],
+                transform(s.served, (n, i) -> n + IF(i = next, 1L, 0L)) AS served,
+                concat(s.turns, array(struct(
+                    cast({classes}[next].first + s.served[next] % {classes}[next].members AS int) AS i,
+                    cast(s.served[next] div {classes}[next].members AS int) AS turn))) AS turns))[0],
             s -> s.turns)"""
 
 
@@ -75,13 +79,16 @@ def _schedule(sources: DataFrame) -> DataFrame:
     frame of the phase, and slots the frame's length. Each phase is worked out in a task of its own.
     """
     tasks = sources.select("frames").distinct().count()
-    together = sources.agg(F.collect_list(F.struct("source", "share", "frames")).alias("all"))
+    together = sources.agg(F.array_sort(F.collect_list(F.struct("share", "source", "frames"))).alias("all"))
     phases = (together.select("all", F.posexplode(F.expr("array_sort(array_distinct(transform(all, x -> x.frames)))")).alias("phase", "until"))
               .withColumn("since", F.expr("coalesce(array_max(filter(transform(all, x -> x.frames), f -> f < until)), 0L)"))
               .withColumn("active", F.expr("filter(all, x -> x.frames >= until)"))
-              .withColumn("slots", F.expr("aggregate(active, 0, (n, x) -> n + x.share)"))
+              .withColumn("slots", F.expr("aggregate(active, 0L, (n, x) -> n + x.share)"))
+              .withColumn("shares", F.expr("transform(active, x -> x.share)"))
+              .withColumn("classes", F.expr("""transform(array_distinct(shares), p -> struct(
+                  p AS share, size(filter(shares, q -> q = p)) AS members, array_position(shares, p) - 1 AS first))"""))
               .repartitionById(max(1, tasks), F.col("phase")))
-    phases = stored(phases.withColumn("turns", F.expr(_one_frame("active", "slots"))), "phases")
+    phases = stored(phases.withColumn("turns", F.expr(_one_frame("classes", "slots"))), "phases")
     # One row for each phase.
     before = Window.orderBy("phase").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum((F.col("until") - F.col("since")) * F.col("slots")).over(before), F.lit(0))
