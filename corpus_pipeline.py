@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,10 @@ def in_small_batches(stage: Stage) -> Stage:
     return run
 
 
-def _renamed(docs: DataFrame) -> DataFrame:
-    """docs with names that no operator adds, but for doc_id and text."""
-    return docs.select(*(F.col(c).alias(c if c in ("doc_id", "text") else f"_{i}") for i, c in enumerate(docs.columns)))
+def _renamed(docs: DataFrame, *kept: str) -> DataFrame:
+    """docs with names that no operator adds, but for doc_id, text and those given."""
+    kept = ("doc_id", "text", *kept)
+    return docs.select(*(F.col(c).alias(c if c in kept else f"_{i}") for i, c in enumerate(docs.columns)))
 
 
 @in_small_batches
@@ -70,16 +72,32 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order in which the sources follow their target weights.
 
-    A column place long is added: the order, for the packing.
+    The order is that of the rows in the written files.
     """
-    mixed = mixing.mix(docs, mixing.tempered_shares(docs)).withColumn("place", F.col("slot"))
-    return mixing.in_mixed_order(mixed)
+    own = _renamed(docs, "source")
+    return mixing.in_mixed_order(mixing.mix(own, mixing.tempered_shares(own))).toDF(*docs.columns)
+
+
+def _in_file_order(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, text, place long): places grow with the files' numbers and with the rows in each."""
+    rows = docs.select("doc_id", "text", F.col("_metadata.row_index").alias("_row"),
+                       F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("_file"))
+    longest = 1 + (rows.agg(F.max("_row")).first()[0] or 0)
+    number = F.coalesce(F.col("_file").try_cast("long"), F.lit(0))
+    return rows.select("doc_id", "text", (number * longest + F.col("_row")).alias("place"))
 
 
 @in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences, which follow the order of the mix."""
-    return queries.pack_documents(docs, "place")
+    """Place every document in training sequences, which follow the order of the rows in the files of docs.
+
+    Documents that are not read straight from files have no order.
+    """
+    try:
+        ordered = _in_file_order(docs)
+    except AnalysisException:
+        return queries.pack_documents(docs)
+    return queries.pack_documents(ordered, "place")
 
 
 STAGES = [
