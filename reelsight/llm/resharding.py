@@ -4,7 +4,7 @@ Documents lie in old shards. Each old shard is cut into blocks by a hash, and on
 blocks' sizes reach the driver: a table bounded by shards x blocks, whatever the data.
 There a minimum-cost flow from old shard sizes to new capacities says how many bytes go
 where; staying in a shard costs nothing, moving costs its bytes. Blocks are then handed
-out to meet the flow, and the files of every shard whose contents change are written anew.
+out to meet the flow, and all shards are written to a new folder, unchanged ones too.
 """
 
 from __future__ import annotations

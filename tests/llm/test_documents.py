@@ -237,6 +237,18 @@ def test_a_mix_of_many_sources(spark):
     assert frames and early.groupby([early.slot // 800, "source"]).size().max() == 1
 
 
+def test_sources_of_equal_share_keep_to_their_targets(spark):
+    shares = {**{f"a{i}": 3 for i in range(5)}, **{f"b{i}": 2 for i in range(4)}, "c": 7, None: 1}
+    rows = [(source, share, 1) for source, share in shares.items()]
+    turns = sorted(mixing._schedule(spark.createDataFrame(rows, "source string, share int, frames long")).collect(), key=lambda r: r.slot)
+    total = sum(shares.values())
+    assert [r.slot for r in turns] == list(range(total))
+    for source, share in shares.items():
+        assert [r.turn for r in turns if r.source == source] == list(range(share))
+        served = np.cumsum([r.source == source for r in turns])
+        assert np.abs(served - share / total * np.arange(1, total + 1)).max() < 1
+
+
 def test_other_partitions_give_the_same_result(spark, docs):
     label = F.when(F.length("text") > 50, 1).otherwise(0).alias("quality")
     known = docs.select("doc_id", label)
