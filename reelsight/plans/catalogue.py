@@ -13,6 +13,16 @@ from reelsight.session import detach
 from reelsight.sources.tables import Tables
 
 
+#: Texts whose shorter forms one task lists. Each has about as many as characters, so few texts make many rows.
+TEXTS_PER_TASK = 20_000
+
+
+def dealt_texts(texts: DataFrame, column: str) -> DataFrame:
+    """The distinct texts of a column as ``text``, in parts of about TEXTS_PER_TASK however many there are."""
+    distinct = detach(texts.select(F.col(column).alias("text")).distinct())
+    return distinct.repartition(distinct.count() // TEXTS_PER_TASK + 1, "text")
+
+
 def near_texts(texts: DataFrame, column: str) -> DataFrame:
     """(a, b) with a < b: all pairs of distinct texts that one typing error turns into each other.
 
@@ -25,7 +35,7 @@ def near_texts(texts: DataFrame, column: str) -> DataFrame:
                                   at.alias("at"), F.substring(own, at, F.lit(1)).alias("char"))
     whole = F.struct(own.alias("form"), F.lit(0).alias("at"), F.lit("").alias("char"))
     shorter = F.when(F.length(own) > 0, F.transform(F.sequence(F.lit(1), F.length(own)), without)).otherwise(F.array().cast("array<struct<form:string,at:int,char:string>>"))
-    forms = detach(texts.select(F.col(column).alias("text")).distinct()
+    forms = detach(dealt_texts(texts, column)
                    .select("text", F.explode(F.concat(F.array(whole), shorter)).alias("f")).select("text", "f.*"))
     other = forms.select(F.col("text").alias("b"), "form", F.col("at").alias("b_at"), F.col("char").alias("b_char"))
     swapped = (F.abs(F.col("at") - F.col("b_at")) == 1) & (F.col("char") == F.col("b_char"))

@@ -30,6 +30,13 @@ def test_near_texts_equal_all_pairs(spark):
     assert collected(found) == Counter(expected)
 
 
+def test_many_texts_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(catalogue, "TEXTS_PER_TASK", 100)
+    texts = spark.range(2000).selectExpr("CAST(id % 1900 AS string) AS t")
+    parts = Counter(r.part for r in catalogue.dealt_texts(texts, "t").selectExpr("spark_partition_id() AS part").collect())
+    assert sum(parts.values()) == 1900 and max(parts.values()) <= 200
+
+
 def test_mistyped_titles(spark, folder):
     films = Counter(r["title"] for r in rows(f"{folder}/film.parquet"))
     plain = {t: t.strip(" ").lower() for t in films}
