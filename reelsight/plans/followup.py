@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.plans.campaign import CampaignStages, DEFAULT_BRAND
+from reelsight.plans.campaign import CampaignStages, DEFAULT_BRAND, rented_copies
 from reelsight.session import detach, job_dir
 from reelsight.sources.state_table import VersionedTable
 from reelsight.sources.tables import Tables
@@ -15,23 +15,26 @@ def _time(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def campaign_of(tables: Tables, customers: DataFrame, brand: str = DEFAULT_BRAND) -> DataFrame:
+def campaign_of(tables: Tables, customers: DataFrame, brand: str = DEFAULT_BRAND,
+                rented: DataFrame | None = None) -> DataFrame:
     """The campaign rows of some customers (customer_id, each once).
 
     Popularity, averages and percentiles are those of all customers; rankings, recommendations
-    and messages are made for the given ones alone.
+    and messages are made for the given ones alone. ``rented`` are the stored rows of
+    :func:`rented_copies` over all rentals, if a caller has them.
     """
-    everyone = CampaignStages(tables).with_views_stored()
+    everyone = CampaignStages(tables)
+    everyone = everyone.with_views_stored() if rented is None else everyone.with_rented(rented)
     theirs = lambda stage: stage.join(customers, "customer_id", "left_semi")
-    return CampaignStages(tables, brand=brand).seed(
-        category_views=theirs(everyone.category_views), actor_views=theirs(everyone.actor_views),
+    return CampaignStages(tables, brand=brand).with_views(theirs(everyone.stored_views)).seed(
+        category_counts=theirs(everyone.category_counts), top_categories=theirs(everyone.top_categories),
         film_counts=everyone.film_counts, film_rentals=everyone.film_rentals,
         average_category_count=everyone.average_category_count,
         top_category_percentile=theirs(everyone.top_category_percentile)).campaign
 
 
 def refresh_campaign(table: VersionedTable, tables: Tables, last_run: str, brand: str = DEFAULT_BRAND,
-                     sent: DataFrame | None = None) -> DataFrame:
+                     sent: DataFrame | None = None, rented: DataFrame | None = None) -> DataFrame:
     """Publish a campaign in ``table`` anew, with new rows for customers whose rentals changed after ``last_run``.
 
     All others keep their rows as they are in ``sent``, or else in the table itself, which is then left alone
@@ -43,7 +46,7 @@ def refresh_campaign(table: VersionedTable, tables: Tables, last_run: str, brand
     if changed.isEmpty():
         return old if sent is None else table.publish(old)
     kept = old.join(changed, "customer_id", "left_anti")
-    return table.publish(kept.unionByName(campaign_of(tables, changed, brand)))
+    return table.publish(kept.unionByName(campaign_of(tables, changed, brand, rented)))
 
 
 def campaign_incremental_refresh(spark: SparkSession, data_dir: str, last_run: str = "2025-12-01 00:00:00",
@@ -53,11 +56,12 @@ def campaign_incremental_refresh(spark: SparkSession, data_dir: str, last_run: s
     The last run's campaign is a table of its own, so readers of the published one never see it half refreshed.
     """
     tables = Tables(spark, data_dir)
-    known = tables.replace(rental=tables.rental.where(F.col("last_update") <= _time(last_run)))
-    campaign = CampaignStages(known, brand=brand).with_views_stored().campaign
+    # Both campaigns read the same joined rentals.
+    rented = detach(rented_copies(tables, "last_update"))
+    campaign = CampaignStages(tables, brand=brand).with_rented(rented.where(F.col("last_update") <= _time(last_run))).campaign
     root = job_dir(spark, "campaign_refresh", data_dir)
     sent = VersionedTable(spark, f"{root}/last_run", campaign.schema).publish(campaign)
-    return refresh_campaign(VersionedTable(spark, f"{root}/current", campaign.schema), tables, last_run, brand, sent)
+    return refresh_campaign(VersionedTable(spark, f"{root}/current", campaign.schema), tables, last_run, brand, sent, rented)
 
 
 def campaign_backtest(spark: SparkSession, data_dir: str, sent: str = "2025-07-01 00:00:00") -> DataFrame:

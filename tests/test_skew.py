@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelsight.operators.joins import spread_join
+from reelsight.operators.ranking import top_listed
 from reelsight.plans import campaign_queries
 from reelsight.plans.campaign import CampaignStages
 from reelsight.plans.customers import film_pairs
@@ -74,6 +75,36 @@ def test_rentals_are_read_at_most_twice(spark, skewed_dir):
         assert 0 < read.value <= 2 * tables.rental.count()
 
 
+def test_stored_rentals_are_read_once(spark, skewed_dir):
+    tables = Tables(spark, skewed_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rental = tables.rental.mapInPandas(counted, tables.rental.schema)
+    CampaignStages(tables.replace(rental=rental)).with_views_stored().campaign.collect()
+    assert read.value == tables.rental.count()
+
+
+def test_top_listed_adds_up_the_parts_of_a_large_entity(spark):
+    # Made-up rows: entity 1 and the NULL entity hold most of them, and only the sum over all parts shows their best value.
+    rows = [(1, i, 1, i, [i % 7, 50]) for i in range(3000)] + [(None, i, 2, None, [i % 5, i % 5, 8]) for i in range(1000)]
+    rows += [(e, i, 1, 5, [e, i]) for e in range(2, 300) for i in (1, 2)] + [(400, 1, 1, 1, None), (401, 1, 1, 1, [])]
+    df = spark.createDataFrame(rows, "e long, item long, n int, day int, v array<long>")
+    found = top_listed(df, "e", "v", "n", "day", spread_by="item", sizes=df.groupBy("e").agg(F.count("*").alias("_size")))
+    sums, last = Counter(), {}
+    for e, _, n, day, values in rows:
+        for v in values or []:
+            sums[e, v] += n
+            last[e, v] = max(last.get((e, v), -1), -1 if day is None else day)
+    best = {e: max((sums[k], last[k]) for k in sums if k[0] == e) for e, _ in sums}
+    assert Counter((r.e, r.v, r.rental_count) for r in found.collect()) == Counter(
+        (e, v, n) for (e, v), n in sums.items() if (n, last[e, v]) == best[e])
+
+
 def test_spread_join_splits_a_key_that_most_rows_share(spark):
     rows = spark.range(20000).select("id", F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("k"))
     lookup = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (None, "d")], "k long, v string")
