@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from reelsight.llm import mixing, quality_classifier, quality_rules, queries, simhash
 from reelsight.llm.storage import stored
 
-#: Bytes of a batch on its way to Python. A longer text is a batch of its own.
-BATCH_BYTES = 4 << 20
+#: Bytes of a batch on its way to Python. A longer text is a batch of its own. What a Python worker
+#: holds grows with its batches, and an executor has several workers.
+BATCH_BYTES = 1 << 20
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 

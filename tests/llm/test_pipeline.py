@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,19 @@ def test_without_labels_no_document_goes(spark, folder, tmp_path):
     assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == docs.count()
 
 
+def test_texts_reach_python_in_batches_of_a_megabyte(spark, folder):
+    docs = spark.range(0, 60, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"))
+    corpus_pipeline.pack_sequences(spark, docs, folder)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    found = docs.mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(r["rows"] for r in found) == 60
+    assert max(r["bytes"] for r in found) < 1.25 * 2**20
+
+
 def test_the_whole_pipeline_fills_sequences(spark, folder):
     found = corpus_pipeline.run(spark, folder).toPandas()
     assert set(found.doc_id) == set(range(300))
