@@ -39,7 +39,7 @@ def catalog_coverage(s: CampaignStages) -> DataFrame:
     # yields both counts (NULLs are skipped by both counts).
     no_id = F.lit(None).cast("long").alias("film_id")
     no_title = F.lit(None).cast("string").alias("title")
-    both = (s.category_recommendations.select("title", no_id)
+    both = (s.category_offers.select("title", no_id)
             .unionByName(s.actor_recommendations.select("title", no_id))
             .unionByName(s.t.film.select(no_title, "film_id")))
     agg = both.agg(F.count_distinct("title").alias("_t"), F.count("film_id").alias("_f"))

@@ -121,3 +121,15 @@ def test_pairs_of_films_in_large_visits(spark):
     expected = Counter(pair for films in visits.values() for pair in combinations(films, 2))
     found = film_pairs(taken, ["visit"], block=4).collect()
     assert {(r.film_id, r.other): r.visits for r in found} == dict(expected) and len(found) == len(expected)
+
+
+def test_films_that_share_a_place_are_not_offered_one_by_one(spark):
+    # Made-up catalogue: 40 films of one title, all rented once, and customer 1 has seen all but the last.
+    films = [(f, "TWIN", "Noir") for f in range(1, 41)] + [(f, f"FILM {f}", "Noir") for f in range(41, 45)]
+    rentals = [(f, 1 if f < 40 else 2, f, ts(f)) for f in range(1, 45)]
+    stages = CampaignStages(make_tables(spark, rentals, films, [(f, 9) for f in range(1, 45)], [(9, "ANN", "LEE")]))
+    assert {(r.customer_id, r.title, r.films, r.reco_rank) for r in stages.category_offers.collect()} == {
+        (1, "FILM 41", 1, 1), (1, "FILM 42", 1, 2), (1, "FILM 43", 1, 3), (2, "TWIN", 40, 1)}
+    offered = Counter((r.customer_id, r.film_id) for r in stages.category_recommendations.collect())
+    assert offered == Counter([(1, 41), (1, 42), (1, 43), *((2, f) for f in range(1, 40))])
+    assert {(r.customer_id, r.film_id) for r in stages.actor_recommendations.collect()} == {(1, 44), (1, 40)}
