@@ -33,7 +33,7 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     # The campaign holds whoever has a second category and an offer of both kinds; the rest follows.
     seconds = s.top_categories.where(F.col("category_rank") == 2).select("customer_id")
     reached = (s.actor_recommendations.select("customer_id").join(seconds, "customer_id", "left_semi")
-               .join(s.category_recommendations.select("customer_id"), "customer_id", "left_semi"))
+               .join(s.category_offers.select("customer_id"), "customer_id", "left_semi"))
     return reached.agg(F.approx_count_distinct("customer_id", RSD).cast("double")
                         .alias("user_count_estimate"))
 
