@@ -1,6 +1,7 @@
 """Jobs that write tables: merge, streams, typed load, file round trips, sketches, ALS."""
 
 import os
+import random
 
 import pytest
 import tempfile
@@ -243,3 +244,17 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda name, default=None: default), sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(session)
+
+
+def test_only_the_best_films_of_a_cluster_are_candidates(spark):
+    # Made-up factors of two dimensions: 400 films and 50 customers.
+    from reelsight.plans.learned import films_by_taste
+    rng = random.Random(5)
+    films = {f: [rng.uniform(-1, 1), rng.uniform(-1, 1)] for f in range(400)}
+    customers = {c: [rng.uniform(-1, 1), rng.uniform(-1, 1)] for c in range(50)}
+    found = films_by_taste(
+        spark.createDataFrame([(c, v, 3 + c % 2) for c, v in customers.items()], "customer_id long, features array<float>, _reach long"),
+        spark.createDataFrame(list(films.items()), "film_id long, film array<float>")).collect()
+    assert {r.customer_id for r in found} == set(customers) and len(found) <= 50 * 4 * 4
+    for r in found:
+        assert r.score == pytest.approx(sum(a * b for a, b in zip(customers[r.customer_id], films[r.film_id])), abs=1e-6)
